@@ -18,7 +18,9 @@ CSV_CELL_PATTERN = r'((?:"[^"]*"|[^,"]|")*),'
 # (or a leading point) and an optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-OUTER_SPACE = r"^\s+|\s+$"
+# White space removed from both ends of a cell: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def col_of(c: Column | str) -> Column:
@@ -27,14 +29,14 @@ def col_of(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing white space, tabs included."""
-    return F.regexp_replace(col_of(c), OUTER_SPACE, "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def csv_cells(text: Column | str) -> Column:
     """Split one CSV line into its cells: commas inside double quotes do not
     split, and the quotes themselves are removed."""
     raw = F.regexp_extract_all(F.concat(col_of(text), F.lit(",")), F.lit(CSV_CELL_PATTERN), 1)
-    return F.transform(raw, lambda cell: F.regexp_replace(cell, '"', ""))
+    return F.transform(raw, lambda cell: F.translate(cell, '"', ""))
 
 
 def _as_number(cleaned: Column) -> Column:
@@ -44,14 +46,14 @@ def _as_number(cleaned: Column) -> Column:
 def parse_number(c: Column | str) -> Column:
     """Vendor number text: thousands separators and outer white space are
     dropped; anything that is not then a plain number becomes null."""
-    return _as_number(strip_space(F.regexp_replace(col_of(c), ",", "")))
+    return _as_number(strip_space(F.translate(col_of(c), ",", "")))
 
 
 def parse_percent(c: Column | str) -> Column:
     """Percent text as a fraction: every '%' and outer white space is dropped,
     commas are kept (so '1,234.5%' is null), and the number is divided by 100
     even when no '%' was present."""
-    return _as_number(strip_space(F.regexp_replace(col_of(c), "%", ""))) / F.lit(100.0)
+    return _as_number(strip_space(F.translate(col_of(c), "%", ""))) / F.lit(100.0)
 
 
 def parse_plain_number(c: Column | str) -> Column:

@@ -14,6 +14,10 @@ from chainlens.schema import GREEKS_NAME_PATTERN, QUOTES_NAME_PATTERN
 
 PAIR_KEY = ["symbol", "expiry", "snapshot_date"]
 
+QUOTES_MARKER = "-options-exp-"
+GREEKS_MARKER = "-volatility-greeks-exp-"
+KINDS = ["quotes", "greeks"]
+
 
 def file_catalog(files: DataFrame, landing_dir: str) -> DataFrame:
     """CSV files directly in ``landing_dir``: the path is the folder followed
@@ -39,8 +43,17 @@ def file_keys(catalog: DataFrame) -> DataFrame:
     impossible calendar date. Names of other shapes give no row.
     """
     name = F.col("file_name")
+    lower = F.lower(name)
     quotes, greeks = _whole(QUOTES_NAME_PATTERN), _whole(GREEKS_NAME_PATTERN)
-    kind = F.when(name.rlike(quotes), F.lit("quotes")).when(name.rlike(greeks), F.lit("greeks"))
+    # A whole-name match implies the kind marker and the '.csv' ending, so
+    # these literal checks are exact pre-filters that spare the backtracking
+    # regular expression on names of the other kind.
+    csv = lower.endswith(".csv")
+    maybe_quotes = csv & lower.contains(QUOTES_MARKER)
+    maybe_greeks = csv & lower.contains(GREEKS_MARKER)
+    kind = F.when(maybe_quotes & name.rlike(quotes), F.lit("quotes")).when(
+        maybe_greeks & name.rlike(greeks), F.lit("greeks")
+    )
 
     def group(i: int):
         return F.when(
@@ -62,17 +75,44 @@ def file_keys(catalog: DataFrame) -> DataFrame:
     )
 
 
-def newest_files(keys: DataFrame) -> DataFrame:
-    """The latest-modified file per chain key and kind.
+def chain_files(keyed: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """One row per chain key with the newest file of each kind, in one
+    aggregation over the file rows.
 
-    Ties on modification time go to the greatest path. Header validity plays
-    no part: a newer bad file still hides older good ones.
+    For each kind, ``<kind>_file`` is a struct of ``file_id`` and the
+    ``carry`` columns of the latest-modified file (ties go to the greatest
+    path), or null when the key has no file of that kind, and
+    ``<kind>_versions`` counts the key's files of that kind. Files with an
+    impossible expiry or run date are left out. Header validity plays no part
+    in the choice: a newer bad file still hides older good ones.
     """
-    dated = keys.where(F.col("expiry").isNotNull() & F.col("snapshot_date").isNotNull())
-    return dated.groupBy(*PAIR_KEY, "kind").agg(
-        F.max_by("file_id", F.struct("modified_at", "path")).alias("file_id"),
-        F.count(F.lit(1)).alias("n_versions"),
+    carry = carry or []
+    dated = keyed.where(F.col("expiry").isNotNull() & F.col("snapshot_date").isNotNull())
+    aggs = []
+    for kind in KINDS:
+        mine = F.col("kind") == kind
+        aggs += [
+            F.max_by(
+                F.when(mine, F.struct("file_id", *carry)), F.when(mine, F.struct("modified_at", "path"))
+            ).alias(f"{kind}_file"),
+            F.count_if(mine).alias(f"{kind}_versions"),
+        ]
+    return dated.groupBy(*PAIR_KEY).agg(*aggs)
+
+
+def newest_files(by_key: DataFrame) -> DataFrame:
+    """The latest-modified file per chain key and kind, with its version count."""
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(kind).alias("kind"),
+                F.col(f"{kind}_file.file_id").alias("file_id"),
+                F.col(f"{kind}_versions").alias("n_versions"),
+            )
+            for kind in KINDS
+        ]
     )
+    return by_key.select(*PAIR_KEY, F.inline(entries)).where(F.col("file_id").isNotNull())
 
 
 def pair_id(symbol="symbol", expiry="expiry", snapshot_date="snapshot_date"):
@@ -84,25 +124,25 @@ def pair_id(symbol="symbol", expiry="expiry", snapshot_date="snapshot_date"):
     )
 
 
-def chosen_by_key(newest: DataFrame) -> DataFrame:
-    """One row per chain key with the chosen file of each kind (or null)."""
-    return newest.groupBy(*PAIR_KEY).agg(
-        F.max(F.when(F.col("kind") == "quotes", F.col("file_id"))).alias("quotes_file_id"),
-        F.max(F.when(F.col("kind") == "greeks", F.col("file_id"))).alias("greeks_file_id"),
+def with_pair_columns(by_key: DataFrame) -> DataFrame:
+    return by_key.select(
+        "*",
+        F.col("quotes_file.file_id").alias("quotes_file_id"),
+        F.col("greeks_file.file_id").alias("greeks_file_id"),
     )
 
 
-def pair_files(newest: DataFrame) -> DataFrame:
+def pair_files(by_key: DataFrame) -> DataFrame:
     """Chain keys that have both kinds, with a readable pair id."""
-    both = chosen_by_key(newest).where(
+    both = with_pair_columns(by_key).where(
         F.col("quotes_file_id").isNotNull() & F.col("greeks_file_id").isNotNull()
     )
     return both.select(*PAIR_KEY, pair_id().alias("pair_id"), "quotes_file_id", "greeks_file_id")
 
 
-def incomplete_pairs(newest: DataFrame) -> DataFrame:
+def incomplete_pairs(by_key: DataFrame) -> DataFrame:
     """Chain keys that have only a quotes file or only a Greeks file."""
-    chosen = chosen_by_key(newest)
+    chosen = with_pair_columns(by_key)
     return chosen.where(
         F.col("quotes_file_id").isNull() != F.col("greeks_file_id").isNull()
     ).select(

@@ -1,15 +1,18 @@
 """File-level checks of landing exports, computed in one pass over the lines.
 
 ``file_profile`` reads every line once and reduces it to one row per file:
-the header cells, body line counts, the widest body line and, per parsed
-position, how many body cells fail to parse. The aggregation combines
-map-side, so only one small partial row per file and task is shuffled. The
-header, width, strike and invalid-cell reports are then file-level joins.
+the header width and its verdict against each layout, body line counts, the
+widest body line and, per parsed position, how many body cells fail to parse.
+All aggregates are fixed-width, so the plan is a hash aggregation that
+combines map-side; only one small partial row per file and task is shuffled.
+
+``file_facts`` joins that profile to the keyed files once; the header,
+width, strike and invalid-cell reports are projections of it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.functions.text import csv_cells, parse_cell, strip_space
@@ -33,43 +36,105 @@ def bad_count_column(pos: int) -> str:
     return f"n_bad_{pos}"
 
 
+def normalized(cells: Column) -> Column:
+    """Header cells trimmed of white space and lower-cased."""
+    return F.transform(cells, lambda c: F.lower(strip_space(c)))
+
+
+def by_kind(values: dict[str, Column]) -> Column:
+    """A column choosing, per row's ``kind``, one of several columns."""
+    expr = None
+    for kind, value in values.items():
+        cond = F.col("kind") == kind
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    return expr
+
+
 def file_profile(lines: DataFrame) -> DataFrame:
-    """One row per file that has lines, from a single aggregation."""
+    """One row per file that has lines, from a single hash aggregation."""
     cells = lines.select("file_id", "line_no", csv_cells("text").alias("cells"))
+    header = F.col("line_no") == 1
     body = F.col("line_no") > 1
     width = F.size("cells")
     aggs = [
-        F.first(F.when(F.col("line_no") == 1, F.col("cells")), ignorenulls=True).alias("header_cells"),
+        F.count_if(header).alias("n_header_lines"),
+        F.max(F.when(header, width)).alias("n_columns"),
         F.count_if(body).alias("n_body"),
         F.max(F.when(body, width)).alias("max_cells"),
     ]
-    for kind, expected in EXPECTED_WIDTH.items():
-        aggs.append(F.count_if(body & (width > expected)).alias(f"n_long_{kind}"))
+    for kind, names in EXPECTED_HEADERS.items():
+        expected = F.array(*[F.lit(n) for n in names])
+        aggs.append(F.max(F.when(header, normalized(F.col("cells")) == expected)).alias(f"header_is_{kind}"))
+    for kind, expected_width in EXPECTED_WIDTH.items():
+        aggs.append(F.count_if(body & (width > expected_width)).alias(f"n_long_{kind}"))
     for pos, form in PARSED_POSITIONS.items():
         aggs.append(F.count_if(body & parse_cell(F.col("cells"), pos, form).isNull()).alias(bad_count_column(pos)))
     return cells.groupBy("file_id").agg(*aggs)
 
 
-def _by_kind(values: dict[str, object]) -> F.Column:
-    """A column choosing a per-kind literal value."""
-    expr = None
-    for kind, value in values.items():
-        expr = (F.when(F.col("kind") == kind, F.lit(value)) if expr is None
-                else expr.when(F.col("kind") == kind, F.lit(value)))
-    return expr
+def file_facts(keys: DataFrame, profile: DataFrame) -> DataFrame:
+    """Per keyed file: key columns and every file-level verdict."""
+    joined = keys.join(profile, "file_id", "left")
+    n_columns = F.coalesce(F.col("n_columns"), F.lit(0)).cast("int")
+    passes = F.coalesce(by_kind({k: F.col(f"header_is_{k}") for k in EXPECTED_HEADERS}), F.lit(False))
+    n_long = F.coalesce(by_kind({k: F.col(f"n_long_{k}") for k in EXPECTED_WIDTH}), F.lit(0))
+    n_body = F.coalesce(F.col("n_body"), F.lit(0))
+    dropped = F.coalesce(by_kind({k: F.col(bad_count_column(p)) for k, p in STRIKE_POSITION.items()}), F.lit(0))
+    return joined.select(
+        *keys.columns,
+        n_columns.alias("n_columns"),
+        passes.alias("passes"),
+        n_long.alias("n_long"),
+        (n_long > 0).alias("is_ragged"),
+        F.col("max_cells").cast("int").alias("max_cells"),
+        n_body.alias("n_body"),
+        (n_body - dropped).alias("n_kept"),
+        dropped.alias("n_dropped"),
+        *[F.col(bad_count_column(p)) for p in PARSED_POSITIONS],
+    )
 
 
-def _bad_count_for(position_by_kind: dict[str, int]) -> F.Column:
-    expr = None
-    for kind, pos in position_by_kind.items():
-        c = F.col(bad_count_column(pos))
-        expr = F.when(F.col("kind") == kind, c) if expr is None else expr.when(F.col("kind") == kind, c)
-    return expr
+def header_contract(facts: DataFrame) -> DataFrame:
+    """Header verdict per keyed file: column count and every cell (trimmed,
+    lower-cased) equal to the expected name at its position."""
+    return facts.select("file_id", "kind", "n_columns", "passes")
+
+
+def ragged_files(facts: DataFrame) -> DataFrame:
+    """Keyed files with a body line wider than their layout."""
+    return facts.where(F.col("n_long") > 0).select("file_id", "kind", "n_long", "max_cells")
+
+
+def valid_strikes(facts: DataFrame) -> DataFrame:
+    """Body lines per keyed file kept or dropped by the strike parse."""
+    return facts.where(F.col("n_body") > 0).select("file_id", "kind", "n_body", "n_kept", "n_dropped")
+
+
+def invalid_cells(files: DataFrame, facts: DataFrame) -> DataFrame:
+    """Missing or unparseable cells per file and parsed field, footer included.
+
+    ``files`` holds the file ids to report on.
+    """
+    def field_counts(kind: str) -> Column:
+        return F.array(
+            *[
+                F.struct(F.lit(name).alias("field"), F.col(bad_count_column(pos)).alias("n_invalid"))
+                for name, pos, _ in FIELDS[kind]
+            ]
+        )
+
+    per_kind = by_kind({k: field_counts(k) for k in FIELDS})
+    return (
+        facts.join(files.select("file_id"), "file_id", "left_semi")
+        .where(F.col("n_body") > 0)
+        .select("file_id", F.inline(per_kind))
+        .where(F.col("n_invalid") > 0)
+    )
 
 
 def accepted_header_names(spark, synonyms: DataFrame | None = None) -> DataFrame:
     """Accepted names per kind and position: the expected header, plus any
-    listed synonym. At most one row per known kind (two rows)."""
+    listed synonym. One row per known kind, so two rows at most."""
     rows = [(kind, pos, name) for kind, names in EXPECTED_HEADERS.items() for pos, name in enumerate(names)]
     names = spark.createDataFrame(rows, "kind string, position int, name string")
     if synonyms is not None:
@@ -85,80 +150,25 @@ def accepted_header_names(spark, synonyms: DataFrame | None = None) -> DataFrame
     )
 
 
-def header_contract(keys: DataFrame, profile: DataFrame, synonyms: DataFrame | None = None) -> DataFrame:
-    """Header verdict per keyed file: column count, then every cell (trimmed,
-    lower-cased) against the accepted names at its position."""
+def header_with_synonyms(keys: DataFrame, lines: DataFrame, synonyms: DataFrame) -> DataFrame:
+    """Header verdicts that also accept listed synonyms at their positions.
+
+    Reads only header lines (line 1) and checks each cell against the
+    accepted names of its kind and position.
+    """
     accepted = accepted_header_names(keys.sparkSession, synonyms)
+    header = lines.where(F.col("line_no") == 1).select("file_id", csv_cells("text").alias("cells"))
     joined = (
         keys.select("file_id", "kind")
-        .join(profile.select("file_id", "header_cells"), "file_id", "left")
+        .join(header, "file_id", "left")
         .join(F.broadcast(accepted), "kind", "left")
     )
-    norm = F.transform(F.col("header_cells"), lambda c: F.lower(strip_space(c)))
-    n = F.coalesce(F.size("header_cells"), F.lit(0))
+    norm = normalized(F.col("cells"))
+    n = F.coalesce(F.size("cells"), F.lit(0))
+    expected_width = by_kind({k: F.lit(w) for k, w in EXPECTED_WIDTH.items()})
     matches = F.forall(
         F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
         lambda i: F.array_contains(F.get(F.col("accepted"), i).getField("names"), F.get(norm, i)),
     )
-    passes = F.coalesce(
-        (n == _by_kind(EXPECTED_WIDTH)) & (n > 0) & matches, F.lit(False)
-    )
+    passes = F.coalesce((n == expected_width) & (n > 0) & matches, F.lit(False))
     return joined.select("file_id", "kind", n.cast("int").alias("n_columns"), passes.alias("passes"))
-
-
-def ragged_files(keys: DataFrame, profile: DataFrame) -> DataFrame:
-    """Keyed files with a body line wider than their layout."""
-    n_long = None
-    for kind in EXPECTED_WIDTH:
-        c = F.col(f"n_long_{kind}")
-        n_long = F.when(F.col("kind") == kind, c) if n_long is None else n_long.when(F.col("kind") == kind, c)
-    return (
-        keys.select("file_id", "kind")
-        .join(profile, "file_id")
-        .select("file_id", "kind", n_long.alias("n_long"), F.col("max_cells").cast("int").alias("max_cells"))
-        .where(F.col("n_long") > 0)
-    )
-
-
-def valid_strikes(keys: DataFrame, profile: DataFrame) -> DataFrame:
-    """Body lines per keyed file kept or dropped by the strike parse."""
-    dropped = _bad_count_for(STRIKE_POSITION)
-    return (
-        keys.select("file_id", "kind")
-        .join(profile, "file_id")
-        .where(F.col("n_body") > 0)
-        .select(
-            "file_id",
-            "kind",
-            F.col("n_body"),
-            (F.col("n_body") - dropped).alias("n_kept"),
-            dropped.alias("n_dropped"),
-        )
-    )
-
-
-def invalid_cells(files: DataFrame, profile: DataFrame) -> DataFrame:
-    """Missing or unparseable cells per file and parsed field, footer included.
-
-    ``files`` holds file_id and kind of the files to report on.
-    """
-    def field_counts(kind: str):
-        return F.array(
-            *[
-                F.struct(F.lit(name).alias("field"), F.col(bad_count_column(pos)).alias("n_invalid"))
-                for name, pos, _ in FIELDS[kind]
-            ]
-        )
-
-    per_kind = None
-    for kind in FIELDS:
-        arr = field_counts(kind)
-        per_kind = F.when(F.col("kind") == kind, arr) if per_kind is None else per_kind.when(
-            F.col("kind") == kind, arr
-        )
-    return (
-        files.select("file_id", "kind")
-        .join(profile, "file_id")
-        .select("file_id", F.inline(per_kind))
-        .where(F.col("n_invalid") > 0)
-    )

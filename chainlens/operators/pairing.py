@@ -11,50 +11,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlens.operators.catalog import PAIR_KEY as PAIR_KEY_ORDER
+from chainlens.operators.catalog import pair_id
 from chainlens.operators.scan import body_cells, parse_fields
 from chainlens.schema import CHAIN_COLUMNS, CHAIN_KEY
 
 PAIR_COLUMNS = ["symbol", "expiry", "snapshot_date", "pair_id"]
 
 
-def file_verdicts(headers: DataFrame, ragged: DataFrame) -> DataFrame:
-    """Per keyed file: whether its header passes and whether it is ragged."""
-    return headers.select("file_id", "passes").join(
-        ragged.select("file_id", F.lit(True).alias("is_ragged")), "file_id", "left"
-    ).select("file_id", "passes", F.coalesce("is_ragged", F.lit(False)).alias("is_ragged"))
+VERDICT_COLUMNS = ["passes", "is_ragged", "n_kept"]
 
 
-def pair_verdicts(pairs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Pairs with header and width verdicts of both files."""
-    q = verdicts.select(
-        F.col("file_id").alias("quotes_file_id"),
-        F.col("passes").alias("quotes_passes"),
-        F.col("is_ragged").alias("quotes_ragged"),
-    )
-    g = verdicts.select(
-        F.col("file_id").alias("greeks_file_id"),
-        F.col("passes").alias("greeks_passes"),
-        F.col("is_ragged").alias("greeks_ragged"),
-    )
-    return (
-        pairs.join(q, "quotes_file_id", "left")
-        .join(g, "greeks_file_id", "left")
-        .withColumn(
-            "headers_pass",
-            F.coalesce(F.col("quotes_passes") & F.col("greeks_passes"), F.lit(False)),
-        )
-        .withColumn(
-            "any_ragged",
-            F.coalesce(F.col("quotes_ragged") | F.col("greeks_ragged"), F.lit(False)),
-        )
-        .withColumn("accepted", F.col("headers_pass") & ~F.col("any_ragged"))
-    )
+def pair_verdicts(by_key: DataFrame) -> DataFrame:
+    """Complete pairs with the header and width verdicts of both files.
 
-
-def accepted_pairs(pairs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Pairs whose two files both pass the header check and neither is ragged."""
-    return pair_verdicts(pairs, verdicts).where(F.col("accepted")).select(
-        *PAIR_COLUMNS, "quotes_file_id", "greeks_file_id"
+    ``by_key`` comes from ``chain_files`` carrying ``VERDICT_COLUMNS``.
+    """
+    q, g = F.col("quotes_file"), F.col("greeks_file")
+    both = by_key.where(q.isNotNull() & g.isNotNull())
+    headers_pass = F.coalesce(q.getField("passes") & g.getField("passes"), F.lit(False))
+    any_ragged = F.coalesce(q.getField("is_ragged") | g.getField("is_ragged"), F.lit(False))
+    return both.select(
+        *PAIR_KEY_ORDER,
+        pair_id().alias("pair_id"),
+        q.getField("file_id").alias("quotes_file_id"),
+        g.getField("file_id").alias("greeks_file_id"),
+        F.coalesce(q.getField("n_kept"), F.lit(0)).cast("long").alias("n_quote_strikes"),
+        F.coalesce(g.getField("n_kept"), F.lit(0)).cast("long").alias("n_greek_strikes"),
+        headers_pass.alias("headers_pass"),
+        any_ragged.alias("any_ragged"),
+        (headers_pass & ~any_ragged).alias("accepted"),
     )
 
 
@@ -157,22 +143,8 @@ def chain_projection(joined: DataFrame) -> DataFrame:
     )
 
 
-def disjoint_pairs(accepted: DataFrame, joined: DataFrame, kept_strikes: DataFrame) -> DataFrame:
-    """Accepted pairs that share no strike, with each file's strike-line count.
-
-    ``kept_strikes`` holds file_id and n_kept (strike lines per file).
-    """
-    matched = joined.select(*CHAIN_KEY).distinct()
-    q = kept_strikes.select(F.col("file_id").alias("quotes_file_id"), F.col("n_kept").alias("n_quote_strikes"))
-    g = kept_strikes.select(F.col("file_id").alias("greeks_file_id"), F.col("n_kept").alias("n_greek_strikes"))
-    return (
-        accepted.join(matched, CHAIN_KEY, "left_anti")
-        .join(q, "quotes_file_id", "left")
-        .join(g, "greeks_file_id", "left")
-        .select(
-            *CHAIN_KEY,
-            "pair_id",
-            F.coalesce("n_quote_strikes", F.lit(0)).cast("long").alias("n_quote_strikes"),
-            F.coalesce("n_greek_strikes", F.lit(0)).cast("long").alias("n_greek_strikes"),
-        )
+def disjoint_pairs(accepted: DataFrame, processed_keys: DataFrame) -> DataFrame:
+    """Accepted pairs that share no strike, with each file's strike-line count."""
+    return accepted.join(processed_keys, CHAIN_KEY, "left_anti").select(
+        *CHAIN_KEY, "pair_id", "n_quote_strikes", "n_greek_strikes"
     )

@@ -27,6 +27,7 @@ from chainlens.operators import files as fl
 from chainlens.operators import pairing as pr
 from chainlens.operators import scan as sc
 from chainlens.schema import CHAIN_KEY
+from chainlens.sources.partitioning import spread
 
 DEFAULT_LANDING_DIR = "/landing/"
 
@@ -42,7 +43,7 @@ class LandingRun:
         synonyms: DataFrame | None = None,
     ):
         self.files = files
-        self.lines = lines
+        self.lines = spread(lines)
         self.landing_dir = landing_dir
         self.synonyms = synonyms
 
@@ -55,54 +56,69 @@ class LandingRun:
     def keys(self) -> DataFrame:
         return cat.file_keys(self.catalog)
 
+    @cached_property
+    def chosen(self) -> DataFrame:
+        """Newest file per chain key and kind, from the file names alone."""
+        return cat.chain_files(self.keys)
+
     @cached_property
     def newest(self) -> DataFrame:
-        return cat.newest_files(self.keys)
+        return cat.newest_files(self.chosen)
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return cat.pair_files(self.newest)
+        return cat.pair_files(self.chosen)
 
     @cached_property
     def incomplete(self) -> DataFrame:
-        return cat.incomplete_pairs(self.newest)
+        return cat.incomplete_pairs(self.chosen)
 
     # -- file checks -----------------------------------------------------
     @cached_property
     def profile(self) -> DataFrame:
         return fl.file_profile(self.lines)
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        """Keyed files with every file-level verdict; with synonyms, the
+        header verdict accepts them."""
+        facts = fl.file_facts(self.keys, self.profile)
+        if self.synonyms is None:
+            return facts
+        synonym_headers = fl.header_with_synonyms(self.keys, self.lines, self.synonyms)
+        return facts.drop("passes").join(synonym_headers.select("file_id", "passes"), "file_id")
+
     @cached_property
     def headers(self) -> DataFrame:
-        return fl.header_contract(self.keys, self.profile, self.synonyms)
+        return fl.header_contract(self.facts)
 
     @cached_property
     def ragged(self) -> DataFrame:
-        return fl.ragged_files(self.keys, self.profile)
+        return fl.ragged_files(self.facts)
 
     @cached_property
     def strikes_per_file(self) -> DataFrame:
-        return fl.valid_strikes(self.keys, self.profile)
+        return fl.valid_strikes(self.facts)
 
     @cached_property
-    def verdicts(self) -> DataFrame:
-        return pr.file_verdicts(self.headers, self.ragged)
+    def chosen_checked(self) -> DataFrame:
+        """Newest file per chain key and kind with its verdicts, in one
+        aggregation over the keyed files."""
+        return cat.chain_files(self.facts, pr.VERDICT_COLUMNS)
 
     @cached_property
     def pair_verdicts(self) -> DataFrame:
-        return pr.pair_verdicts(self.pairs, self.verdicts)
+        return pr.pair_verdicts(self.chosen_checked)
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return self.pair_verdicts.where(F.col("accepted")).select(
-            *pr.PAIR_COLUMNS, "quotes_file_id", "greeks_file_id"
-        )
+        return self.pair_verdicts.where(F.col("accepted"))
 
     def invalid_cells(self) -> DataFrame:
         """Cell problems of both files of pairs whose headers pass."""
         header_ok = self.pair_verdicts.where(F.col("headers_pass"))
-        members = pr.pair_members(header_ok).select("file_id", "kind").distinct()
-        return fl.invalid_cells(members, self.profile)
+        members = pr.pair_members(header_ok).select("file_id")
+        return fl.invalid_cells(members, self.facts)
 
     # -- strike join -----------------------------------------------------
     @cached_property
@@ -123,29 +139,30 @@ class LandingRun:
         """The unified chain table, every double rounded to 3 places."""
         return round_floats(self.projected)
 
-    @cached_property
-    def disjoint(self) -> DataFrame:
-        return pr.disjoint_pairs(self.accepted, self.joined, self.strikes_per_file)
-
     @cached_property
     def processed_keys(self) -> DataFrame:
         return self.joined.select(*CHAIN_KEY).distinct()
 
+    @cached_property
+    def disjoint(self) -> DataFrame:
+        return pr.disjoint_pairs(self.accepted, self.processed_keys)
+
     # -- reports ---------------------------------------------------------
     def summary(self) -> DataFrame:
         """One row of counts: files seen, matched, paired, accepted, processed."""
+        pairs = self.pair_verdicts
         parts = [
-            ("files_seen", self.catalog),
-            ("matched_files", self.keys),
-            ("complete_pairs", self.pairs),
-            ("incomplete", self.incomplete),
-            ("accepted_pairs", self.accepted),
-            ("processed_pairs", self.processed_keys),
-            ("chain_rows", self.projected),
+            ("files_seen", self.catalog.agg(F.count(F.lit(1)))),
+            ("matched_files", self.keys.agg(F.count(F.lit(1)))),
+            ("complete_pairs", pairs.agg(F.count(F.lit(1)))),
+            ("incomplete", self.incomplete.agg(F.count(F.lit(1)))),
+            ("accepted_pairs", pairs.agg(F.count_if("accepted"))),
+            ("processed_pairs", self.processed_keys.agg(F.count(F.lit(1)))),
+            ("chain_rows", self.joined.agg(F.count(F.lit(1)))),
         ]
         counts = None
         for name, df in parts:
-            one = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("metric"), "n")
+            one = df.toDF("n").select(F.lit(name).alias("metric"), "n")
             counts = one if counts is None else counts.unionByName(one)
         names = [n for n, _ in parts]
         return counts.groupBy().pivot("metric", names).agg(F.first("n")).select(
@@ -165,28 +182,34 @@ class LandingRun:
             *CHAIN_KEY, "quotes_file_id", "greeks_file_id", status.alias("pair_status")
         )
 
+    def _key_status(self) -> DataFrame:
+        """Per chain key with files: chosen files and the key's status."""
+        chosen = cat.with_pair_columns(self.chosen).select(*cat.PAIR_KEY, "quotes_file_id", "greeks_file_id")
+        pair_state = self.pair_status().select(*CHAIN_KEY, "pair_status")
+        status = F.when(
+            F.col("quotes_file_id").isNull() | F.col("greeks_file_id").isNull(), F.lit("incomplete")
+        ).otherwise(F.col("pair_status"))
+        return chosen.join(pair_state, CHAIN_KEY, "left").select(
+            *CHAIN_KEY, "quotes_file_id", "greeks_file_id", status.alias("key_status")
+        )
+
     def quality_report(self) -> DataFrame:
         """One status per listed file explaining whether and why it loaded."""
         keys = self.keys.select("file_id", "symbol", "kind", "expiry", "snapshot_date")
-        chosen = self.newest.select("file_id", F.lit(True).alias("is_newest"))
-        incomplete = self.incomplete.select(*cat.PAIR_KEY, F.lit(True).alias("is_incomplete"))
-        pair_state = self.pair_status().select(*CHAIN_KEY, "pair_status")
         listed = self.catalog.select("file_id", F.lit(True).alias("is_listed"))
         df = (
             self.files.select("file_id")
             .join(listed, "file_id", "left")
             .join(keys, "file_id", "left")
-            .join(chosen, "file_id", "left")
-            .join(incomplete, cat.PAIR_KEY, "left")
-            .join(pair_state, CHAIN_KEY, "left")
+            .join(self._key_status(), CHAIN_KEY, "left")
         )
+        chosen_id = F.when(F.col("kind") == "quotes", F.col("quotes_file_id")).otherwise(F.col("greeks_file_id"))
         status = (
             F.when(F.col("is_listed").isNull(), F.lit("not_listed"))
             .when(F.col("kind").isNull(), F.lit("unknown_name"))
             .when(F.col("expiry").isNull() | F.col("snapshot_date").isNull(), F.lit("bad_date"))
-            .when(F.col("is_newest").isNull(), F.lit("superseded"))
-            .when(F.col("is_incomplete").isNotNull(), F.lit("incomplete"))
-            .otherwise(F.col("pair_status"))
+            .when(F.coalesce(chosen_id != F.col("file_id"), F.lit(True)), F.lit("superseded"))
+            .otherwise(F.col("key_status"))
         )
         return df.select("file_id", "symbol", status.alias("status"))
 
@@ -199,15 +222,12 @@ class LandingRun:
             parse_ymd_date("expiry").alias("expiry"),
             parse_ymd_date("run_date").alias("snapshot_date"),
         )
-        chosen = cat.chosen_by_key(self.newest)
-        pair_state = self.pair_status().select(*CHAIN_KEY, "pair_status")
-        df = req.join(chosen, cat.PAIR_KEY, "left").join(pair_state, CHAIN_KEY, "left")
+        df = req.join(self._key_status(), CHAIN_KEY, "left")
         status = (
-            F.when(F.col("quotes_file_id").isNull() & F.col("greeks_file_id").isNull(), F.lit("not_found"))
-            .when(F.col("quotes_file_id").isNull() | F.col("greeks_file_id").isNull(), F.lit("incomplete"))
-            .when(F.col("pair_status").isin("bad_header", "ragged"), F.lit("invalid"))
-            .when(F.col("pair_status") == "disjoint", F.lit("disjoint"))
-            .otherwise(F.lit("ready"))
+            F.when(F.col("key_status").isNull(), F.lit("not_found"))
+            .when(F.col("key_status").isin("bad_header", "ragged"), F.lit("invalid"))
+            .when(F.col("key_status") == "loaded", F.lit("ready"))
+            .otherwise(F.col("key_status"))
         )
         return df.select(
             "request_id",

@@ -1,0 +1,20 @@
+"""Scan parallelism for CPU-heavy parsing."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` unchanged when its scan already has at least ``min_partitions``
+    splits (the cluster's default parallelism by default); otherwise spread
+    round-robin so that parsing uses every core.
+
+    Large tables scan into thousands of splits, so this never adds a shuffle
+    at scale; it only spreads a table stored as one small row group.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
