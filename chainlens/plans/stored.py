@@ -60,4 +60,4 @@ def select_chain(chains: DataFrame, requests: DataFrame) -> DataFrame:
         parse_ymd_date("expiry").alias("expiry"),
         parse_ymd_date("run_date").alias("snapshot_date"),
     )
-    return chains.join(keys, ["symbol", "expiry", "snapshot_date"], "left_semi")
+    return chains.join(keys, ["symbol", "expiry", "snapshot_date"], "left_semi").select(*chains.columns)
