@@ -18,6 +18,9 @@ CSV_CELL_PATTERN = r'((?:"[^"]*"|[^,"]|")*),'
 # (or a leading point) and an optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Characters of plain number text (lower-cased).
+NUMBER_CHARS = "0123456789+-.e"
+
 # White space removed from both ends of a cell: space, tab, line feed,
 # carriage return, form feed and vertical tab.
 WHITE_SPACE = " \t\n\r\f\u000b"
@@ -34,26 +37,41 @@ def strip_space(c: Column | str) -> Column:
 
 def csv_cells(text: Column | str) -> Column:
     """Split one CSV line into its cells: commas inside double quotes do not
-    split, and the quotes themselves are removed."""
-    raw = F.regexp_extract_all(F.concat(col_of(text), F.lit(",")), F.lit(CSV_CELL_PATTERN), 1)
-    return F.transform(raw, lambda cell: F.translate(cell, '"', ""))
+    split. Cells keep their quote characters; ``cell_text`` and the parsers
+    remove them. Lines without quotes take a plain split on commas; only
+    quoted lines need the regular expression."""
+    text = col_of(text)
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(CSV_CELL_PATTERN), 1)
+    return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(quoted)
+
+
+def cell_text(cell: Column) -> Column:
+    """A cell's text with its double quotes removed."""
+    return F.translate(cell, '"', "")
 
 
 def _as_number(cleaned: Column) -> Column:
-    return F.when(cleaned.rlike(NUMBER_PATTERN), cleaned.try_cast("double"))
+    """``cleaned`` as a double when it is plain number text, else null.
+
+    Text made only of digits, signs, points and 'e' that also casts to a
+    double is exactly the sign / digits / fraction / exponent form; the
+    character check rejects what the cast alone would also accept ('NaN',
+    'Infinity', '1d', '1f', hexadecimal)."""
+    only_number_chars = F.translate(F.lower(cleaned), NUMBER_CHARS, "") == F.lit("")
+    return F.when(only_number_chars, cleaned.try_cast("double"))
 
 
 def parse_number(c: Column | str) -> Column:
-    """Vendor number text: thousands separators and outer white space are
-    dropped; anything that is not then a plain number becomes null."""
-    return _as_number(strip_space(F.translate(col_of(c), ",", "")))
+    """Vendor number text: quotes, thousands separators and outer white space
+    are dropped; anything that is not then a plain number becomes null."""
+    return _as_number(strip_space(F.translate(col_of(c), ',"', "")))
 
 
 def parse_percent(c: Column | str) -> Column:
-    """Percent text as a fraction: every '%' and outer white space is dropped,
-    commas are kept (so '1,234.5%' is null), and the number is divided by 100
-    even when no '%' was present."""
-    return _as_number(strip_space(F.translate(col_of(c), "%", ""))) / F.lit(100.0)
+    """Percent text as a fraction: quotes, every '%' and outer white space are
+    dropped, commas are kept (so '1,234.5%' is null), and the number is
+    divided by 100 even when no '%' was present."""
+    return _as_number(strip_space(F.translate(col_of(c), '%"', ""))) / F.lit(100.0)
 
 
 def parse_plain_number(c: Column | str) -> Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.functions.text import csv_cells, parse_cell, strip_space
+from chainlens.functions.text import cell_text, csv_cells, parse_cell, strip_space
 from chainlens.schema import EXPECTED_HEADERS, EXPECTED_WIDTH, FIELDS, STRIKE_POSITION
 
 
@@ -38,7 +38,7 @@ def bad_count_column(pos: int) -> str:
 
 def normalized(cells: Column) -> Column:
     """Header cells trimmed of white space and lower-cased."""
-    return F.transform(cells, lambda c: F.lower(strip_space(c)))
+    return F.transform(cells, lambda c: F.lower(strip_space(cell_text(c))))
 
 
 def by_kind(values: dict[str, Column]) -> Column:

@@ -43,7 +43,7 @@ class LandingRun:
         synonyms: DataFrame | None = None,
     ):
         self.files = files
-        self.lines = spread(lines)
+        self.lines = spread(lines, "file_id")
         self.landing_dir = landing_dir
         self.synonyms = synonyms
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
     """``df`` unchanged when its scan already has at least ``min_partitions``
-    splits (the cluster's default parallelism by default); otherwise spread
-    round-robin so that parsing uses every core.
+    splits (the cluster's default parallelism by default); otherwise hash
+    partitioned on ``key`` so that parsing uses every core (hashing needs no
+    pre-sort, unlike round-robin, and matches a later grouping on ``key``).
 
     Large tables scan into thousands of splits, so this never adds a shuffle
     at scale; it only spreads a table stored as one small row group.
@@ -17,4 +18,4 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, key)
