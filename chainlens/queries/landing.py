@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlens.jobs import unify_landing
 from chainlens.operators import pairing as pr
 from chainlens.operators import scan as sc
 from chainlens.operators.ordering import with_position
@@ -120,7 +121,11 @@ def chain_projection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unify_chains(spark: SparkSession, root: str) -> DataFrame:
-    return landing_run(spark, root).chains
+    """The unify job: writes the chain table partitioned by symbol and
+    snapshot date, with the incomplete, rejected and disjoint pair reports,
+    into a new folder under the shared checkpoint folder and returns the
+    chain table read back."""
+    return unify_landing(landing_run(spark, root), scratch_path(spark, "unified"))
 
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:

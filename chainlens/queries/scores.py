@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlens.jobs import write_scores
 from chainlens.operators import scoring as sg
 from chainlens.operators.signals import add_bands
 from chainlens.plans import scores as sc
@@ -120,10 +121,18 @@ def call_flag(spark: SparkSession, root: str) -> DataFrame:
     return _table(spark, root).select("cell_id", "cc_flag")
 
 
-def strike_scores(spark: SparkSession, root: str) -> DataFrame:
+def _scores(spark: SparkSession, root: str) -> DataFrame:
     return sc.compute_scores(_sheet(spark, root), tables.band_labels(spark, root))
 
 
+def strike_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The scoring job: writes the score output as CSV, with a JSON Lines
+    copy, into new folders under the shared checkpoint folder and returns
+    the CSV output read back."""
+    target = scratch_path(spark, "scores-csv")
+    return write_scores(_scores(spark, root), target, json_target=target + "-json")
+
+
 def score_projection(spark: SparkSession, root: str) -> DataFrame:
     return sc.compute_scores(
         _sheet(spark, root), tables.band_labels(spark, root), include_flags=True, include_diagnostics=True
@@ -131,13 +140,13 @@ def score_projection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sort_strike(spark: SparkSession, root: str) -> DataFrame:
-    return sc.sort_scores(strike_scores(spark, root), "strike").select(
+    return sc.sort_scores(_scores(spark, root), "strike").select(
         "cell_id", "sheet_id", "expiry", "strike", "position"
     )
 
 
 def sort_proximity(spark: SparkSession, root: str) -> DataFrame:
-    return sc.sort_scores(strike_scores(spark, root), "proximity").select(
+    return sc.sort_scores(_scores(spark, root), "proximity").select(
         "cell_id", "sheet_id", "expiry", "distance", "strike", "position"
     )
 
@@ -149,7 +158,7 @@ def flag_summary(spark: SparkSession, root: str) -> DataFrame:
 def sink_json(spark: SparkSession, root: str) -> DataFrame:
     """Writes the score output as JSON Lines into a new folder under the
     shared checkpoint folder and reads it back."""
-    scores = strike_scores(spark, root)
+    scores = _scores(spark, root)
     target = scratch_path(spark, "scores-json")
     write_json_lines(scores, target)
     return read_json_lines(spark, target, scores.schema)

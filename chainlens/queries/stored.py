@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.numeric import round_floats
 from chainlens.functions.text import clean_symbol
+from chainlens.jobs import write_exposure_report, write_priced_exposures
 from chainlens.operators import exposures as ex
 from chainlens.operators import spot as sp
 from chainlens.plans import stored as st
@@ -88,10 +89,17 @@ def exposure_ranks(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select("row_id", *ex.RANKED_MEASURES.values())
 
 
-def exposure_report(spark: SparkSession, root: str) -> DataFrame:
+def _exposure_report(spark: SparkSession, root: str) -> DataFrame:
     return st.exposure_report(tables.chain_snapshots(spark, root))
 
 
+def exposure_report(spark: SparkSession, root: str) -> DataFrame:
+    """The exposure report job: writes one output per symbol and snapshot
+    date into a new folder under the shared checkpoint folder and returns
+    the rows read back."""
+    return write_exposure_report(_exposure_report(spark, root), scratch_path(spark, "exposure-report"))
+
+
 def select_chain(spark: SparkSession, root: str) -> DataFrame:
     return st.select_chain(_chains(spark, root), tables.diagnosis_requests(spark, root))
 
@@ -117,7 +125,7 @@ def sink_partitioned(spark: SparkSession, root: str) -> DataFrame:
     """Writes the exposure report partitioned by symbol and snapshot date into
     a new dataset folder and reads it back."""
     target = scratch_path(spark, "exposures")
-    report = exposure_report(spark, root)
+    report = _exposure_report(spark, root)
     write_partitioned(report, target, ["symbol", "snapshot_date"])
     return read_partitioned(spark, target, report.schema)
 
@@ -125,19 +133,25 @@ def sink_partitioned(spark: SparkSession, root: str) -> DataFrame:
 # -- priced landing chains ---------------------------------------------------
 
 
-def priced_exposures(spark: SparkSession, root: str) -> DataFrame:
-    """Landing pairs priced with validated spots, ranked per chain, rounded."""
+def _priced(spark: SparkSession, root: str) -> DataFrame:
     projected = landing_run(spark, root).projected
     return st.exposure_table(projected, CHAIN_KEY, tables.spot_prices(spark, root))
 
 
+def priced_exposures(spark: SparkSession, root: str) -> DataFrame:
+    """Landing pairs priced with validated spots, ranked per chain, rounded;
+    written one folder per chain into a new folder under the shared
+    checkpoint folder and read back."""
+    return write_priced_exposures(_priced(spark, root), scratch_path(spark, "priced-exposures"))
+
+
 def gamma_leaders(spark: SparkSession, root: str) -> DataFrame:
-    priced = priced_exposures(spark, root)
+    priced = _priced(spark, root)
     return priced.where(F.col("net_gex_rank") <= 3).select(*CHAIN_KEY, "strike", "net_gex", "net_gex_rank")
 
 
 def chain_exposure_summary(spark: SparkSession, root: str) -> DataFrame:
-    priced = priced_exposures(spark, root)
+    priced = _priced(spark, root)
     return priced.groupBy(*CHAIN_KEY).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.max("spot").alias("spot"),
