@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlens.operators.pairing import disjoint_pairs
 from chainlens.plans.landing import LandingRun
 from chainlens.schema import CHAIN_KEY, CHAIN_SCHEMA, LABEL_FIELDS, SCORE_METRICS, SNAPSHOT_KEY
 from chainlens.sinks import read_csv, read_partitioned, write_json_lines, write_partitioned
@@ -34,34 +35,44 @@ def _join(target: str, *parts: str) -> str:
     return "/".join([target.rstrip("/"), *parts])
 
 
-def unify_landing(run: LandingRun, target: str) -> DataFrame:
+def unify_landing(run: LandingRun, target: str, keep_other_partitions: bool = True) -> DataFrame:
     """Landing folder to the unified chain table, written partitioned by
     symbol and snapshot_date, with the incomplete, rejected and disjoint pair
-    reports beside it. Returns the written chain table."""
+    reports beside it. Returns the written chain table.
+
+    The per-file verdicts are stored once and shared by the chain table and
+    the reports; the reports take the processed chain keys from the written
+    table instead of joining strikes again."""
+    spark = run.files.sparkSession
+    run.freeze_file_checks()
     chains_path = _join(target, "chains")
-    write_partitioned(run.chains, chains_path, SNAPSHOT_KEY)
+    write_partitioned(run.chains, chains_path, SNAPSHOT_KEY, keep_other_partitions=keep_other_partitions)
+    chains = read_partitioned(spark, chains_path, CHAIN_SCHEMA)
+    processed = chains.select(*CHAIN_KEY).distinct()
     run.incomplete.write.mode("overwrite").parquet(_join(target, "reports", "incomplete_pairs"))
-    rejected = run.pair_status().where(F.col("pair_status").isin(*REJECTED_STATUSES))
+    rejected = run.pair_status(processed).where(F.col("pair_status").isin(*REJECTED_STATUSES))
     rejected.write.mode("overwrite").parquet(_join(target, "reports", "rejected_pairs"))
-    run.disjoint.write.mode("overwrite").parquet(_join(target, "reports", "disjoint_pairs"))
-    return read_partitioned(run.chains.sparkSession, chains_path, CHAIN_SCHEMA)
+    disjoint_pairs(run.accepted, processed).write.mode("overwrite").parquet(_join(target, "reports", "disjoint_pairs"))
+    return chains
 
 
-def write_exposures(exposures: DataFrame, target: str, partition_by: list[str]) -> DataFrame:
+def write_exposures(
+    exposures: DataFrame, target: str, partition_by: list[str], keep_other_partitions: bool = True
+) -> DataFrame:
     """Write an exposure table partitioned by ``partition_by`` and read it
     back with the same columns and types."""
-    write_partitioned(exposures, target, partition_by)
+    write_partitioned(exposures, target, partition_by, keep_other_partitions=keep_other_partitions)
     return read_partitioned(exposures.sparkSession, target, exposures.schema)
 
 
-def write_exposure_report(report: DataFrame, target: str) -> DataFrame:
+def write_exposure_report(report: DataFrame, target: str, keep_other_partitions: bool = True) -> DataFrame:
     """One output per symbol and snapshot_date."""
-    return write_exposures(report, target, SNAPSHOT_KEY)
+    return write_exposures(report, target, SNAPSHOT_KEY, keep_other_partitions)
 
 
-def write_priced_exposures(priced: DataFrame, target: str) -> DataFrame:
+def write_priced_exposures(priced: DataFrame, target: str, keep_other_partitions: bool = True) -> DataFrame:
     """One output per chain: symbol, snapshot_date and expiry."""
-    return write_exposures(priced, target, CHAIN_KEY)
+    return write_exposures(priced, target, CHAIN_KEY, keep_other_partitions)
 
 
 def write_scores(scores: DataFrame, target: str, json_target: str | None = None) -> DataFrame:

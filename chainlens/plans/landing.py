@@ -88,6 +88,13 @@ class LandingRun:
         synonym_headers = fl.header_with_synonyms(self.keys, self.lines, self.synonyms)
         return facts.drop("passes").join(synonym_headers.select("file_id", "passes"), "file_id")
 
+    def freeze_file_checks(self) -> None:
+        """Store the per-file verdicts (one row per keyed file) in the shared
+        checkpoint folder. A job that writes several outputs then reads the
+        line table for them once, and a lost executor recomputes from the
+        stored verdicts. Call before using any later stage."""
+        self.__dict__["facts"] = self.facts.checkpoint(eager=True)
+
     @cached_property
     def headers(self) -> DataFrame:
         return fl.header_contract(self.facts)
@@ -169,9 +176,12 @@ class LandingRun:
             *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names]
         )
 
-    def pair_status(self) -> DataFrame:
-        """Per complete pair: 'bad_header', 'ragged', 'disjoint' or 'loaded'."""
-        processed = self.processed_keys.select(*CHAIN_KEY, F.lit(True).alias("has_rows"))
+    def pair_status(self, processed_keys: DataFrame | None = None) -> DataFrame:
+        """Per complete pair: 'bad_header', 'ragged', 'disjoint' or 'loaded'.
+        ``processed_keys`` (keys with chain rows) defaults to the keys of the
+        strike join; a job that has written the chain table passes its keys."""
+        keys = self.processed_keys if processed_keys is None else processed_keys
+        processed = keys.select(*CHAIN_KEY, F.lit(True).alias("has_rows"))
         status = (
             F.when(~F.col("headers_pass"), F.lit("bad_header"))
             .when(F.col("any_ragged"), F.lit("ragged"))

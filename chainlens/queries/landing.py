@@ -125,7 +125,7 @@ def unify_chains(spark: SparkSession, root: str) -> DataFrame:
     snapshot date, with the incomplete, rejected and disjoint pair reports,
     into a new folder under the shared checkpoint folder and returns the
     chain table read back."""
-    return unify_landing(landing_run(spark, root), scratch_path(spark, "unified"))
+    return unify_landing(landing_run(spark, root), scratch_path(spark, "unified"), keep_other_partitions=False)
 
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:

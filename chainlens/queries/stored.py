@@ -97,7 +97,9 @@ def exposure_report(spark: SparkSession, root: str) -> DataFrame:
     """The exposure report job: writes one output per symbol and snapshot
     date into a new folder under the shared checkpoint folder and returns
     the rows read back."""
-    return write_exposure_report(_exposure_report(spark, root), scratch_path(spark, "exposure-report"))
+    return write_exposure_report(
+        _exposure_report(spark, root), scratch_path(spark, "exposure-report"), keep_other_partitions=False
+    )
 
 
 def select_chain(spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +144,7 @@ def priced_exposures(spark: SparkSession, root: str) -> DataFrame:
     """Landing pairs priced with validated spots, ranked per chain, rounded;
     written one folder per chain into a new folder under the shared
     checkpoint folder and read back."""
-    return write_priced_exposures(_priced(spark, root), scratch_path(spark, "priced-exposures"))
+    return write_priced_exposures(_priced(spark, root), scratch_path(spark, "priced-exposures"), keep_other_partitions=False)
 
 
 def gamma_leaders(spark: SparkSession, root: str) -> DataFrame:
