@@ -40,11 +40,11 @@ def unify_landing(run: LandingRun, target: str, keep_other_partitions: bool = Tr
     symbol and snapshot_date, with the incomplete, rejected and disjoint pair
     reports beside it. Returns the written chain table.
 
-    The per-file verdicts are stored once and shared by the chain table and
-    the reports; the reports take the processed chain keys from the written
-    table instead of joining strikes again."""
+    The per-file verdicts and parsed strike lines are stored once and shared
+    by the chain table and the reports; the reports take the processed chain
+    keys from the written table instead of joining strikes again."""
     spark = run.files.sparkSession
-    run.freeze_file_checks()
+    run.freeze()
     chains_path = _join(target, "chains")
     write_partitioned(run.chains, chains_path, SNAPSHOT_KEY, keep_other_partitions=keep_other_partitions)
     chains = read_partitioned(spark, chains_path, CHAIN_SCHEMA)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chainlens.operators.catalog import PAIR_KEY as PAIR_KEY_ORDER
 from chainlens.operators.catalog import pair_id
-from chainlens.operators.scan import body_cells, parse_fields
+from chainlens.operators.scan import body_cells, kind_fields, parse_both_layouts
 from chainlens.schema import CHAIN_COLUMNS, CHAIN_KEY
 
 PAIR_COLUMNS = ["symbol", "expiry", "snapshot_date", "pair_id"]
@@ -57,13 +57,18 @@ def pair_members(pairs: DataFrame) -> DataFrame:
     )
 
 
-def strike_sides(lines: DataFrame, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parsed strike lines of the accepted quotes files and Greeks files."""
-    members = pair_members(accepted)
-    cells = body_cells(lines, members)
-    quotes = parse_fields(cells, "quotes", keep=PAIR_COLUMNS)
-    greeks = parse_fields(cells, "greeks", keep=PAIR_COLUMNS)
-    return quotes, greeks
+def accepted_strike_lines(lines: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Parsed strike lines of both files of every accepted pair, from one
+    scan of the line table and one join to the pair members."""
+    return parse_both_layouts(body_cells(lines, pair_members(accepted)), keep=PAIR_COLUMNS)
+
+
+def strike_sides(strike_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The quotes lines and the Greeks lines of ``accepted_strike_lines``."""
+    return (
+        kind_fields(strike_lines, "quotes", keep=PAIR_COLUMNS),
+        kind_fields(strike_lines, "greeks", keep=PAIR_COLUMNS),
+    )
 
 
 def join_strikes(quotes: DataFrame, greeks: DataFrame) -> DataFrame:

@@ -35,6 +35,35 @@ def parse_fields(cells: DataFrame, kind: str, keep: list[str] | None = None) ->
     return parsed.where(F.col("strike").isNotNull())
 
 
+def parse_both_layouts(cells: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Parse lines of both kinds at once: each line's fields by its own
+    kind's layout, and null for fields its layout lacks. Lines whose strike
+    does not parse are dropped. One pass over the cells serves both kinds, so
+    the line table is scanned and joined to its files once."""
+    keep = keep or []
+    names = list(dict.fromkeys(n for fields in FIELDS.values() for n, _, _ in fields))
+
+    def field(name: str):
+        expr = None
+        for kind, fields in FIELDS.items():
+            for n, pos, form in fields:
+                if n == name:
+                    parsed = parse_cell(F.col("cells"), pos, form)
+                    expr = F.when(F.col("kind") == kind, parsed) if expr is None else expr.when(F.col("kind") == kind, parsed)
+        return expr
+
+    parsed = cells.select(*keep, "kind", "file_id", "line_no", *[field(n).alias(n) for n in names])
+    return parsed.where(F.col("strike").isNotNull())
+
+
+def kind_fields(parsed: DataFrame, kind: str, keep: list[str] | None = None) -> DataFrame:
+    """Rows of one kind from ``parse_both_layouts`` with that layout's fields."""
+    keep = keep or []
+    return parsed.where(F.col("kind") == kind).select(
+        *keep, "file_id", "line_no", *[name for name, _, _ in FIELDS[kind]]
+    )
+
+
 def scan_kind(lines: DataFrame, keys: DataFrame, kind: str) -> DataFrame:
     """Strike lines of every keyed file of ``kind``."""
     files = keys.where(F.col("kind") == kind).select("file_id", "kind")

@@ -10,7 +10,8 @@ data-quality reports and the diagnosis share one definition of each step:
             -> strike lines of accepted files  -> strike join -> chain rows
 
 Only two plans touch the line table: the profile aggregation and the scan
-of accepted files feeding the strike join.
+of accepted files feeding the strike join, which parses both kinds in one
+pass. ``freeze`` stores both results for jobs that write several outputs.
 """
 
 from __future__ import annotations
@@ -88,12 +89,17 @@ class LandingRun:
         synonym_headers = fl.header_with_synonyms(self.keys, self.lines, self.synonyms)
         return facts.drop("passes").join(synonym_headers.select("file_id", "passes"), "file_id")
 
-    def freeze_file_checks(self) -> None:
-        """Store the per-file verdicts (one row per keyed file) in the shared
-        checkpoint folder. A job that writes several outputs then reads the
-        line table for them once, and a lost executor recomputes from the
-        stored verdicts. Call before using any later stage."""
+    def freeze(self) -> None:
+        """Store the per-file verdicts (one row per keyed file) and the parsed
+        strike lines of accepted pairs in the shared checkpoint folder.
+
+        The strike join reads its two sides from the stored lines, so the
+        line table is scanned and joined to its files once for the profile
+        and once for the strike lines, not once per side and output; a lost
+        executor recomputes from the stored stages, not from the raw lines.
+        Call before using any later stage."""
         self.__dict__["facts"] = self.facts.checkpoint(eager=True)
+        self.__dict__["strike_lines"] = self.strike_lines.checkpoint(eager=True)
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -128,9 +134,14 @@ class LandingRun:
         return fl.invalid_cells(members, self.facts)
 
     # -- strike join -----------------------------------------------------
+    @cached_property
+    def strike_lines(self) -> DataFrame:
+        """Parsed strike lines of both files of every accepted pair."""
+        return pr.accepted_strike_lines(self.lines, self.accepted)
+
     @cached_property
     def sides(self) -> tuple[DataFrame, DataFrame]:
-        return pr.strike_sides(self.lines, self.accepted)
+        return pr.strike_sides(self.strike_lines)
 
     @cached_property
     def joined(self) -> DataFrame:
