@@ -135,16 +135,20 @@ def sink_partitioned(spark: SparkSession, root: str) -> DataFrame:
 # -- priced landing chains ---------------------------------------------------
 
 
-def _priced(spark: SparkSession, root: str) -> DataFrame:
-    projected = landing_run(spark, root).projected
-    return st.exposure_table(projected, CHAIN_KEY, tables.spot_prices(spark, root))
+def _priced(spark: SparkSession, root: str, freeze: bool = False) -> DataFrame:
+    run = landing_run(spark, root)
+    if freeze:
+        run.freeze()
+    return st.exposure_table(run.projected, CHAIN_KEY, tables.spot_prices(spark, root))
 
 
 def priced_exposures(spark: SparkSession, root: str) -> DataFrame:
     """Landing pairs priced with validated spots, ranked per chain, rounded;
     written one folder per chain into a new folder under the shared
     checkpoint folder and read back."""
-    return write_priced_exposures(_priced(spark, root), scratch_path(spark, "priced-exposures"), keep_other_partitions=False)
+    return write_priced_exposures(
+        _priced(spark, root, freeze=True), scratch_path(spark, "priced-exposures"), keep_other_partitions=False
+    )
 
 
 def gamma_leaders(spark: SparkSession, root: str) -> DataFrame:
