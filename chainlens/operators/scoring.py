@@ -149,8 +149,22 @@ def eligibility(window_percent: float | None = None) -> dict[str, Column]:
 def scored_rows(sheet: DataFrame, window_percent: float | None = None) -> DataFrame:
     """Coerced rows of non-rejected sheets with their dealer metrics, masks
     and the group statistics needed for z-scores and totals."""
-    coerced = coerce_required(resolve_aliases(sheet))
-    rows = dealer_metrics(coerced).withColumn("delta_ok", delta_ok())
+    return score_numeric_rows(coerce_required(resolve_aliases(sheet)), window_percent)
+
+
+def score_numeric_rows(
+    rows: DataFrame,
+    window_percent: float | None = None,
+    group: list[str] | None = None,
+    reject_by: list[str] | None = None,
+) -> DataFrame:
+    """Rows that already hold the ten numeric score inputs, scored within
+    ``group`` (default: sheet and expiry; null group values form their own
+    group). Every row of a ``reject_by`` scope (default: the sheet) holding a
+    negative open interest or gamma is dropped."""
+    group = group or GROUP
+    reject_by = reject_by or ["sheet_id"]
+    rows = dealer_metrics(rows).withColumn("delta_ok", delta_ok())
     elig = eligibility(window_percent)
     rows = rows.select("*", *[e.alias(f"{m}_eligible") for m, e in elig.items()])
 
@@ -169,16 +183,18 @@ def scored_rows(sheet: DataFrame, window_percent: float | None = None) -> DataFr
         sum_or_zero("gex_skew").alias("gex_skew_total"),
         sum_or_zero("vega_expo").alias("vega_expo_total"),
     ]
-    stats = rows.groupBy(*GROUP).agg(*stats_aggs)
-    # A sheet is rejected when any of its groups holds a negative input; this
+    stats = rows.groupBy(*group).agg(*stats_aggs)
+    # A scope is rejected when any of its groups holds a negative input; this
     # second aggregation runs over the (small) group table only.
-    rejected = stats.groupBy("sheet_id").agg(F.max(F.col("group_negative") > 0).alias("sheet_rejected"))
-    stats = stats.join(rejected, "sheet_id").where(~F.col("sheet_rejected"))
+    rejected = stats.groupBy(*reject_by).agg(F.max(F.col("group_negative") > 0).alias("scope_rejected"))
+    stats = stats.join(
+        rejected.select(*[F.col(c).alias(f"_r_{c}") for c in reject_by], "scope_rejected"),
+        [stats[c].eqNullSafe(F.col(f"_r_{c}")) for c in reject_by],
+    ).where(~F.col("scope_rejected")).drop(*[f"_r_{c}" for c in reject_by], "scope_rejected")
+    renamed = stats.select(*[F.col(c).alias(f"_g_{c}") for c in group], *[c for c in stats.columns if c not in group])
     joined = rows.join(
-        stats.withColumnRenamed("sheet_id", "_g_sheet").withColumnRenamed("expiry", "_g_expiry"),
-        (F.col("sheet_id") == F.col("_g_sheet")) & F.col("expiry").eqNullSafe(F.col("_g_expiry")),
-        "inner",
-    ).drop("_g_sheet", "_g_expiry")
+        renamed, [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in group], "inner"
+    ).drop(*[f"_g_{c}" for c in group])
     return joined.select("*", *[zscore(m).alias(f"{m}_z") for m in SCORE_METRICS])
 
 

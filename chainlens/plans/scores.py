@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.operators.ordering import with_position
-from chainlens.operators.scoring import scored_rows
+from chainlens.operators.scoring import score_numeric_rows, scored_rows
 from chainlens.operators.signals import add_bands, add_flags, add_labels, default_band_labels
-from chainlens.schema import LABEL_FIELDS, SCORE_METRICS
+from chainlens.schema import CHAIN_KEY, LABEL_FIELDS, SCORE_METRICS, SCORE_REQUIRED
 
 VOL_SHOCK_SOURCE = "vega_x_oi_proxy"
 
@@ -61,6 +61,29 @@ def compute_scores(
     return score_table(sheet, labels, window_percent).select(*cols)
 
 
+CHAIN_SCORE_COLUMNS = (
+    ["row_id", *CHAIN_KEY, "spot", "strike"]
+    + [f"{m}_z" for m in SCORE_METRICS]
+    + [f"{m}_{f}" for m in SCORE_METRICS for f in LABEL_FIELDS]
+    + ["vol_shock_source"]
+)
+
+
+def score_chains(chains: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Score stored chain rows the way sheets are scored, one group per chain
+    (symbol, snapshot_date, expiry): dealer z-scores over the chain's eligible
+    strikes and their band labels. A chain holding a negative open interest
+    or gamma is left out. ``chains`` carries ``row_id``, the chain key and the
+    ten numeric inputs (spot, strike and each side's delta, gamma, open
+    interest and vega)."""
+    labels = labels if labels is not None else default_band_labels(chains.sparkSession)
+    rows = chains.select("row_id", *CHAIN_KEY, *SCORE_REQUIRED)
+    scored = add_bands(score_numeric_rows(rows, group=CHAIN_KEY, reject_by=CHAIN_KEY))
+    return add_labels(scored, labels).select(
+        "*", F.lit(VOL_SHOCK_SOURCE).alias("vol_shock_source")
+    ).select(*CHAIN_SCORE_COLUMNS)
+
+
 def sort_scores(scores: DataFrame, sort_by: str = "strike") -> DataFrame:
     """Order score rows with a position: by strike over the whole result
     ('strike') or by distance from spot, then strike ('proximity'); ties

@@ -11,7 +11,9 @@ from chainlens.functions.text import clean_symbol
 from chainlens.jobs import write_exposure_report, write_priced_exposures
 from chainlens.operators import exposures as ex
 from chainlens.operators import spot as sp
+from chainlens.operators.spot import with_spot
 from chainlens.plans import stored as st
+from chainlens.plans.scores import score_chains
 from chainlens.queries.landing import landing_run
 from chainlens.schema import CHAIN_KEY, STORED_CHAIN_COLUMNS
 from chainlens.session import scratch_path
@@ -164,3 +166,10 @@ def chain_exposure_summary(spark: SparkSession, root: str) -> DataFrame:
         *[F.sum(c).alias(c) for c in ["net_gex", "net_dex", "net_theta_exp", "ivxoi", "call_oi", "put_oi"]],
     )
 
+
+
+def chain_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Dealer z-scores and band labels for every stored chain row, scored per
+    chain with the chain's validated spot from the price table."""
+    priced = with_spot(_chains(spark, root), tables.spot_prices(spark, root))
+    return score_chains(priced, tables.band_labels(spark, root))
