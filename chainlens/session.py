@@ -43,12 +43,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder; where the session names none, one under
+    the warehouse folder, which every executor can reach as well."""
     found = checkpoint_dir(spark)
     if not found:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir (or "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/checkpoints")
+        found = spark.sparkContext.getCheckpointDir()
     return found
 
 
