@@ -64,14 +64,14 @@ def _duplicate_lines(text: Column) -> Column:
     return bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
-# Measures over the columns ``text`` (not null) and ``words``.
-MEASURES: dict[str, Callable[[], Column]] = {
-    "n_words": lambda: F.size("words"),
-    "word_chars": lambda: F.length(F.array_join("words", "")),
-    "n_symbols": lambda: F.length("text") - F.length(F.regexp_replace("text", "[#*$%&|<>]+", "")),
-    "n_lines": lambda: F.size(F.split("text", "\n")),
-    "n_dup_lines": lambda: _duplicate_lines(F.col("text")),
-    "n_repeat_words": lambda: _repeated_words(F.col("words")),
+# Measures of a text (not null) and its words.
+MEASURES: dict[str, Callable[[Column, Column], Column]] = {
+    "n_words": lambda text, words: F.size(words),
+    "word_chars": lambda text, words: F.length(F.array_join(words, "")),
+    "n_symbols": lambda text, words: F.length(text) - F.length(F.regexp_replace(text, "[#*$%&|<>]+", "")),
+    "n_lines": lambda text, words: F.size(F.split(text, "\n")),
+    "n_dup_lines": lambda text, words: _duplicate_lines(text),
+    "n_repeat_words": lambda text, words: _repeated_words(words),
 }
 
 
@@ -91,29 +91,40 @@ RULES = (
 )
 
 
-def _prepared(docs: DataFrame, text_column: str) -> DataFrame:
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    return docs.select(F.struct(*docs.columns).alias("row"), text.alias("text")).withColumn("words", space_words(F.col("text")))
+def _verdict(text: Column, rules: Sequence[Rule], report: Sequence[str]) -> Column:
+    """Struct of the reported ``measures`` and of ``rejected_by``."""
+    text = F.coalesce(text, F.lit(""))
 
+    def judge(words: Column) -> Column:
+        def cascade(measures: Column) -> Column:
+            def value(name: str) -> Column:
+                return measures[name] if name in report else MEASURES[name](text, words)
 
-def _measure(name: str) -> Column:
-    return MEASURES[name]()
+            case = reduce(lambda case, rule: case.when(rule.rejects(value), rule.name), rules, F.when(F.lit(False), ""))
+            return F.struct(measures.alias("measures"), case.alias("rejected_by"))
+
+        reported = [MEASURES[name](text, words).alias(name) for name in report]
+        return bind(F.struct(*reported, F.lit(len(rules)).alias("n_rules")), cascade)
+
+    # The words are bound to the expression: as a column, a later filter would split the text for each use.
+    return bind(space_words(text), judge)
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """``rules`` by falling rejections per second on ``sample_rows`` documents."""
-    sample = _prepared(stored(docs.select(text_column).limit(sample_rows), "rule-sample"), text_column)
+    sample = stored(docs.select(text_column).limit(sample_rows), "rule-sample")
 
-    def run(rejected: Column) -> tuple[float, int]:
+    def run(*tried: Rule) -> tuple[float, int]:
+        rejected = _verdict(F.col(text_column), tried, ())["rejected_by"].isNotNull()
         start = time.perf_counter()
         count = sample.agg(F.count_if(rejected)).first()[0]
         return time.perf_counter() - start, count
 
-    run(F.size("words") < 0)  # the first run compiles and opens files
-    idle = run(F.size("words") < 0)[0]
+    run()  # the first run compiles and opens files
+    idle = run()[0]
     rate = {}
     for rule in rules:
-        seconds, count = run(rule.rejects(_measure))
+        seconds, count = run(rule)
         rate[rule.name] = count / max(seconds - idle, 0.001)
     return sorted(rules, key=lambda rule: -rate[rule.name])
 
@@ -126,16 +137,9 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: s
     these are computed for every document, all others only as far as the
     cascade gets. A null text has no words; an empty table gives no rows.
     """
-    ordered = order_rules(docs, rules, text_column)
-    frame = _prepared(docs, text_column)
-    if report:
-        frame = frame.withColumn("measures", F.struct(*[_measure(name).alias(name) for name in report]))
-
-    def value(name: str) -> Column:
-        return F.col("measures")[name] if name in report else _measure(name)
-
-    cascade = reduce(lambda case, rule: case.when(rule.rejects(value), rule.name), ordered, F.when(F.lit(False), ""))
-    return frame.select("row.*", *["measures"] * bool(report), cascade.alias("rejected_by"))
+    verdict = _verdict(F.col(text_column), order_rules(docs, rules, text_column), report)
+    judged = docs.select(F.struct(*docs.columns).alias("row"), verdict.alias("verdict"))
+    return judged.select("row.*", *[F.col("verdict")[name].alias(name) for name in ["measures"] * bool(report) + ["rejected_by"]])
 
 
 def keep_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: str = "text") -> DataFrame:
