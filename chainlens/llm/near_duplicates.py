@@ -19,7 +19,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,7 @@ BANDS = 16
 # Two permutations a band: four values. Sets at 0.85 miss all bands once in 100,000 pairs.
 _PERMUTATIONS = np.random.default_rng(7).integers(1, 1 << 63, 2 * BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BLOCK_SHINGLES = 2_000_000
+FILTER_BITS = 1 << 24
 
 
 def signature_bands(shingles: np.ndarray) -> np.ndarray:
@@ -56,12 +57,32 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_key", "bands"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), 500):
-            part = batch.slice(start, 500)
-            sets = [shingle_set(text.as_py() or b"").view(np.int64) for text in part.column(1)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
+def _slot(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+
+def _shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(id, shingles) of the ``texts`` whose id is in ``wanted``.
+
+    A bit table of fixed size goes to every task and drops nearly all other
+    texts where they are read; the join then decides exactly.
+    """
+    bits = wanted.select(_slot("id").alias("slot")).groupBy(F.expr("slot div 64").alias("word"))
+    bits = bits.agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toArrow()
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[np.asarray(bits["word"])] = np.asarray(bits["bits"])
+    shared = texts.sparkSession.sparkContext.broadcast(np.unpackbits(table.view(np.uint8), bitorder="little"))
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.filter(pa.array(shared.value[np.asarray(batch.column(2))].astype(bool)))
+            for start in range(0, len(found), 500):
+                part = found.slice(start, 500)
+                values = [shingle_set(text.as_py() or b"").view(np.int64) for text in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(values, pa.list_(pa.int64()))], ["id", "shingles"])
+
+    schema = T.StructType([texts.schema["id"]]).add("shingles", T.ArrayType(T.LongType()))
+    return texts.select("id", "text", _slot("id").alias("slot")).mapInArrow(sets, schema).join(wanted, "id", "left_semi")
 
 
 def joining_links(ids: list, components: list, sets: list[np.ndarray], percent: int) -> list[tuple]:
@@ -124,8 +145,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     pairs = members.join(pivots, ["band", "value"]).where("id <> pivot").select("id", "pivot").distinct()
 
-    candidates = texts.join(members.select("id").distinct(), "id", "left_semi")
-    sets = stored(candidates.mapInArrow(_sets, T.StructType([id_field]).add("shingles", array)), "sets")
+    sets = stored(_shingle_sets(texts, members.select("id").distinct()), "sets")
     other = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("others"))
     overlap = F.size(F.array_intersect("shingles", "others"))
     links = stored(
