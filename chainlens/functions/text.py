@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 # A CSV cell is a run of quoted segments or other characters up to the next
 # comma outside quotes; a stray unmatched quote is taken literally. Applied to
 # the line with one comma appended, so every cell ends in a comma.
-CSV_CELL_PATTERN = r'((?:"[^"]*"|[^,"]|")*),'
+# Possessive repeats keep the matcher's stack flat on cells of any length.
+CSV_CELL_PATTERN = r'((?:"[^"]*+"|[^,"]++|")*+),'
 
 # Number text after cleaning: optional sign, digits with an optional fraction
 # (or a leading point) and an optional exponent.

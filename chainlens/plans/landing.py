@@ -28,7 +28,6 @@ from chainlens.operators import files as fl
 from chainlens.operators import pairing as pr
 from chainlens.operators import scan as sc
 from chainlens.schema import CHAIN_KEY
-from chainlens.sources.partitioning import spread
 
 DEFAULT_LANDING_DIR = "/landing/"
 
@@ -44,7 +43,7 @@ class LandingRun:
         synonyms: DataFrame | None = None,
     ):
         self.files = files
-        self.lines = spread(lines, "file_id")
+        self.lines = lines
         self.landing_dir = landing_dir
         self.synonyms = synonyms
 
