@@ -42,5 +42,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         current = stored(small.unionAll(low).distinct().withColumnRenamed("low", "toward"), "links")
         after = _fingerprint(current)
         if after == before:
-            return current.withColumnRenamed("toward", "component")
+            roots = current.select("toward").distinct().select("toward", F.col("toward").alias("component"))
+            return current.unionAll(roots).withColumnRenamed("toward", "component")
         before = after

@@ -95,17 +95,18 @@ def fit_languages(
     in the language that uses it most, if it occurs more than once there. Rows
     with a null text or language are left out.
     """
-    labelled = docs.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull())
-    sizes = labelled.groupBy(language_column).count().collect()
-    sizes = sorted(((row["count"], row[language_column]) for row in sizes), key=lambda x: (-x[0], x[1]))
+    columns = [F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("language")]
+    labelled = docs.select(*columns).where("text is not null and language is not null")
+    sizes = labelled.groupBy("language").count().collect()
+    sizes = sorted(((row["count"], row["language"]) for row in sizes), key=lambda x: (-x[0], x[1]))
     languages = [language for _, language in sizes]
     if not languages:
         return LanguageFilter.build([], np.empty(0, np.uint64), np.empty(0, np.int64))
     shares = docs.sparkSession.createDataFrame(
-        [(language, i, documents_per_language / count) for i, (count, language) in enumerate(sizes)], "name string, owner int, share double"
+        [(language, i, documents_per_language / count) for i, (count, language) in enumerate(sizes)], "language string, owner int, share double"
     )
-    chosen = F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < 1_000_000 * F.col("share")
-    sample = labelled.join(shares, F.col(language_column) == F.col("name")).where(chosen).select("owner", F.col(text_column).alias("text"))
+    chosen = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * F.col("share")
+    sample = labelled.join(shares, "language").where(chosen).select("owner", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
