@@ -26,7 +26,8 @@ from chainlens.llm.storage import stored
 
 # A word is frequent if it makes up this share of the training words, so there are at most a million.
 FREQUENT_SHARE = 1e-6
-_HELD_WORDS = 300_000
+_COUNTED_WORDS = 300_000
+_SCORED_WORDS = 600_000
 
 
 class PieceLattice:
@@ -44,27 +45,31 @@ class PieceLattice:
     def __call__(self, word: bytes) -> float:
         found = self.known.get(word)
         if found is None:
-            if len(self.known) >= _HELD_WORDS:
+            if len(self.known) >= _SCORED_WORDS:
                 self.known.clear()
             found = self.known[word] = self._forward(b" " + word)
         return found
 
     def _forward(self, text: bytes) -> float:
-        scores, size = self.scores, len(text)
-        sums = [-math.inf] * (size + 1)
+        score_of, size, none = self.scores.get, len(text), -math.inf
+        sums = [none] * (size + 1)
         sums[0] = 0.0
         for start in range(size):
             before = sums[start]
+            if before == none:
+                continue
             for end in range(start + 1, size + 1):
-                score = scores.get(text[start:end])
+                score = score_of(text[start:end])
                 if score is None:  # no piece begins like this
                     break
-                path = before + score
-                if path == -math.inf:
-                    continue
-                other = sums[end]
-                high, low = (path, other) if path > other else (other, path)
-                sums[end] = high + math.log1p(math.exp(low - high))
+                if score != none:
+                    path, other = before + score, sums[end]
+                    if other == none:
+                        sums[end] = path
+                    elif path > other:
+                        sums[end] = path + math.log1p(math.exp(other - path))
+                    else:
+                        sums[end] = other + math.log1p(math.exp(path - other))
         return sums[size] / math.log(10)
 
 
@@ -84,7 +89,7 @@ def count_words(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for text in batch.column(0):
                 held.update(_words(text.as_py()))
-                if len(held) >= _HELD_WORDS:
+                if len(held) >= _COUNTED_WORDS:
                     yield table()
                     held.clear()
         yield table()
