@@ -106,7 +106,8 @@ def fit_languages(
         [(language, i, documents_per_language / count) for i, (count, language) in enumerate(sizes)], "language string, owner int, share double"
     )
     chosen = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * F.col("share")
-    sample = labelled.join(shares, "language").where(chosen).select("owner", "text")
+    # One row for each language, so the texts are sampled where they are read.
+    sample = labelled.join(F.broadcast(shares), "language").where(chosen).select("owner", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
