@@ -1,11 +1,17 @@
 """Text likelihood under a unigram model of subwords, over all segmentations.
 
 The pieces come from an existing vocabulary, and their scores from how often
-they occur in the training texts. A text's probability sums over every way to
+they occur in the distinct training words. A text's probability sums over every way to
 cut it into pieces. Pieces never cross a word start, so this sum is a product
 over words, and each word's forward recursion runs once for its occurrences.
 
-The result also holds an add-one word model as a base line. Its counts cover
+Every training word is one more piece that spans the whole word. Absolute
+discounting takes a part d of one occurrence from each of the V distinct words
+and gives it to the spellings: with n of N occurrences, a word has probability
+(n - d + (d * V + 1) * spelled) / (N + 1), where ``spelled`` sums over its cuts
+into pieces of the vocabulary. Unseen words have the spelling alone.
+
+The result also holds an add-one word model as a base line. The counts cover
 all training words: those of frequent words go to every task, and the others
 are looked up with a join.
 """
@@ -33,11 +39,10 @@ _SCORED_WORDS = 600_000
 class PieceLattice:
     """Log10 probability of a word, summed over all its segmentations."""
 
-    def __init__(self, counts: dict[bytes, int], ends: int):
+    def __init__(self, counts: dict[bytes, int]):
         """counts: occurrences of each piece. Every single byte is a piece, with one occurrence more."""
         counts = Counter(counts) + Counter(bytes([i]) for i in range(256))
-        total = sum(counts.values()) + ends + 1
-        self.end = math.log10((ends + 1) / total)
+        total = sum(counts.values())
         self.scores = {piece[:i]: -math.inf for piece in counts for i in range(1, len(piece))}
         self.scores |= {piece: math.log(n / total) for piece, n in counts.items()}
         self.known: dict[bytes, float] = {}
@@ -97,23 +102,24 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit_lattice(vocabulary: DataFrame, ends: int, tokenizer_dir: str | None = None) -> PieceLattice:
-    """Score the pieces of the vocabulary by their share in the counted words,
-    each cut as the vocabulary's tokenizer does."""
+def fit_lattice(vocabulary: DataFrame, tokenizer_dir: str | None = None) -> PieceLattice:
+    """Score the pieces of the vocabulary by their share in the distinct words,
+    each cut as the vocabulary's tokenizer does. Unseen words resemble rare ones,
+    so a frequent word counts no more than others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(tokenizer_dir)
         counts = np.zeros(encoding.n_vocab, np.int64)
         for batch in batches:
-            for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for word in batch.column(0).to_pylist():
                 for piece in encoding.encode_ordinary(" " + word.decode()):
-                    counts[piece] += n
+                    counts[piece] += 1
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["piece", "n"])
 
-    pieces = vocabulary.mapInArrow(count, "piece int, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    pieces = vocabulary.select("word").mapInArrow(count, "piece int, n long").groupBy("piece").agg(F.sum("n").alias("n"))
     encoding = load_encoding(tokenizer_dir)
-    return PieceLattice({encoding.decode_single_token_bytes(row["piece"]): row["n"] for row in pieces.collect()}, ends)
+    return PieceLattice({encoding.decode_single_token_bytes(row["piece"]): row["n"] for row in pieces.collect()})
 
 
 def score_texts(
@@ -123,17 +129,23 @@ def score_texts(
 
     Returns (id_column, n_tokens, n_known, train_tokens, base_score, score).
     Tokens are the words between white space, A-Z lower-cased, and one end for
-    each text. Scores are log10 probabilities: ``score`` of the subword
+    each text. Scores are log10 probabilities: ``score`` of the
     lattice, ``base_score`` of add-one word counts. A null text is empty and
     has only its end. Without training texts all words are unknown.
     """
     spark = docs.sparkSession
     vocabulary = stored(count_words(training.select(F.col(text_column).cast("string"))), "vocabulary")
     ends = training.count()
-    words, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    words, distinct, once, twice = vocabulary.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    ).first()
     train_tokens = words + ends
     size = train_tokens + distinct + (ends > 0) + 1
-    lattice = fit_lattice(vocabulary, ends, tokenizer_dir)
+    end_share = (ends + 1) / (train_tokens + 2)
+    discount = (once + 1) / (once + 2 * twice + 2)
+    spellings = discount * distinct + 1
+    word_share = math.log10((1 - end_share) / (words + 1))
+    lattice = fit_lattice(vocabulary, tokenizer_dir)
     frequent = vocabulary.where(F.col("n") >= max(2, FREQUENT_SHARE * words)).toArrow()
     shared = spark.sparkContext.broadcast(
         (lattice, {w: n for w, n in zip(frequent["word"].to_pylist(), frequent["n"].to_pylist(), strict=True)})
@@ -141,46 +153,60 @@ def score_texts(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         likelihood, counts = shared.value
-        base = {word: math.log10((n + 1) / size) for word, n in counts.items()}
+        frequent_scores: dict[bytes, tuple[float, float]] = {}
         for batch in batches:
             for offset in range(0, len(batch), 1000):
                 part = batch.slice(offset, 1000)
-                rows, rare_words, rare_counts = [], [], []
+                rows, rare_words, rare_counts, rare_spelled = [], [], [], []
                 for text in part.column(2):
                     tokens = _words(text.as_py())
-                    known, total, marginal = int(ends > 0), math.log10((ends + 1) / size), likelihood.end
+                    known, total, marginal = int(ends > 0), math.log10((ends + 1) / size), math.log10(end_share)
                     rare: dict[bytes, int] = {}
                     for word, n in Counter(tokens).items():
-                        marginal += n * likelihood(word)
-                        value = base.get(word)
-                        if value is None:
-                            rare[word] = n
-                        else:
-                            total += n * value
-                            known += n
+                        values = frequent_scores.get(word)
+                        if values is None:
+                            count = counts.get(word)
+                            if count is None:
+                                rare[word] = n
+                                continue
+                            whole = word_share + math.log10(count - discount + spellings * 10 ** likelihood(word))
+                            values = frequent_scores[word] = math.log10((count + 1) / size), whole
+                        total += n * values[0]
+                        marginal += n * values[1]
+                        known += n
                     rows.append((len(tokens) + 1, known, total, marginal))
                     rare_words.append(list(rare))
                     rare_counts.append(list(rare.values()))
+                    rare_spelled.append([likelihood(word) for word in rare])
                 kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
                 columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
                 columns += [pa.array(rare_words, pa.list_(pa.binary())), pa.array(rare_counts, pa.list_(pa.int64()))]
+                columns.append(pa.array(rare_spelled, pa.list_(pa.float64())))
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns], names)
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).cast("string"))
-    names = ["row", "id", "n_tokens", "n_known", "base_score", "score", "words", "counts"]
+    names = ["row", "id", "n_tokens", "n_known", "base_score", "score", "words", "counts", "spelled"]
     kind = texts.schema["id"].dataType.simpleString()
-    schema = f"row long, id {kind}, n_tokens long, n_known long, base_score double, score double, words array<binary>, counts array<long>"
+    schema = (
+        f"row long, id {kind}, n_tokens long, n_known long, base_score double, score double, "
+        "words array<binary>, counts array<long>, spelled array<double>"
+    )
     scored = stored(texts.mapInArrow(score, schema), "scored-texts")
 
-    rare = scored.select("row", F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("counts").alias("times"))))
+    rare = scored.select("row", F.inline(F.arrays_zip("words", "counts", "spelled")))
     found = F.coalesce("n", F.lit(0))
+    # A long word's spelling may be too improbable for a double, so an unseen word stays in logarithms.
+    whole = F.when(found == 0, F.lit(word_share + math.log10(spellings)) + F.col("spelled")).otherwise(
+        F.lit(word_share) + F.log10(found - F.lit(discount) + F.lit(spellings) * F.pow(F.lit(10.0), "spelled"))
+    )
     looked_up = (
-        rare.toDF("row", "word", "times")
+        rare.toDF("row", "word", "times", "spelled")
         .join(vocabulary, "word", "left")
         .groupBy("row")
         .agg(
             F.sum(F.when(found > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-            F.sum(F.col("times") * F.log10((found + 1) / F.lit(float(size)))).alias("rare_score"),
+            F.sum(F.col("times") * F.log10((found + 1) / F.lit(float(size)))).alias("rare_base"),
+            F.sum(F.col("times") * whole).alias("rare_score"),
         )
     )
     return scored.join(looked_up, "row", "left").select(
@@ -188,6 +214,6 @@ def score_texts(
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("base_score") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )

@@ -92,7 +92,7 @@ def test_license_phrases_and_notices(make_docs):
 
 
 def test_lattice_sums_over_all_segmentations():
-    lattice = PieceLattice({b" a": 5, b"ab": 3, b"b": 2, b" ab": 1}, ends=4)
+    lattice = PieceLattice({b" a": 5, b"ab": 3, b"b": 2, b" ab": 1})
 
     def total(text):
         return 1.0 if not text else sum(math.exp(s) * total(text[len(p) :]) for p, s in lattice.scores.items() if text.startswith(p))
@@ -113,3 +113,16 @@ def test_word_scores_equal_counts(make_docs):
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words) + 1, sum(w in counts for w in words) + 1, tokens)
     assert score_texts(docs, docs.limit(0)).where("n_known > 0").isEmpty()
+
+
+def test_known_words_score_by_count_and_unseen_ones_by_spelling(make_docs):
+    texts = [sentence(1, 40), sentence(1, 40) + " unheard", "x" * 3000]
+    docs = make_docs(texts)
+    known, unseen, long = sorted(score_texts(docs, docs.where("doc_id = 0")).collect(), key=lambda r: r.doc_id)
+    counts = Counter(texts[0].split())
+    once, twice = (sum(n == k for n in counts.values()) for k in (1, 2))
+    discount, end = (once + 1) / (once + 2 * twice + 2), 2 / 43
+    least = sum(math.log10((1 - end) * (counts[w] - discount) / 41) for w in texts[0].split()) + math.log10(end)
+    assert least < known.score < 0
+    assert unseen.score < known.score - 2
+    assert -math.inf < long.score < -1000
