@@ -12,6 +12,7 @@ Layouts:
   ``reports/incomplete_pairs``, ``reports/rejected_pairs`` and
   ``reports/disjoint_pairs``;
 * exposure report: one folder per symbol and snapshot_date;
+* landed scores: ``scores/`` and ``reports/rejected_snapshots``;
 * priced exposures: one folder per symbol, snapshot_date and expiry;
 * strike scores: one CSV dataset with a header and, if asked, JSON Lines.
 
@@ -24,11 +25,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.operators.pairing import disjoint_pairs
+from chainlens.operators.partitions import mark_empty, touched_partitions, without_markers
+from chainlens.operators.scoring import negative_inputs
+from chainlens.operators.spot import with_spot
 from chainlens.plans.landing import LandingRun
+from chainlens.plans.scores import score_snapshots
 from chainlens.schema import CHAIN_KEY, CHAIN_SCHEMA, LABEL_FIELDS, SCORE_METRICS, SNAPSHOT_KEY
 from chainlens.sinks import read_csv, read_partitioned, write_json_lines, write_partitioned
 
 REJECTED_STATUSES = ("bad_header", "ragged")
+# Landed chains are scored over the strikes within this share of the spot.
+LANDED_WINDOW = 0.02
 
 
 def _join(target: str, *parts: str) -> str:
@@ -40,14 +47,19 @@ def unify_landing(run: LandingRun, target: str, keep_other_partitions: bool = Tr
     symbol and snapshot_date, with the incomplete, rejected and disjoint pair
     reports beside it. Returns the written chain table.
 
+    With ``keep_other_partitions``, each symbol and date that a file of this
+    run names holds exactly this run's rows afterwards. One left without rows
+    keeps a marker row with a null strike, which the result leaves out.
+
     The per-file verdicts and parsed strike lines are stored once and shared
     by the chain table and the reports; the reports take the processed chain
     keys from the written table instead of joining strikes again."""
     spark = run.files.sparkSession
     run.freeze()
     chains_path = _join(target, "chains")
-    write_partitioned(run.chains, chains_path, SNAPSHOT_KEY, keep_other_partitions=keep_other_partitions)
-    chains = read_partitioned(spark, chains_path, CHAIN_SCHEMA)
+    rows = mark_empty(run.chains, touched_partitions(run.keys)) if keep_other_partitions else run.chains
+    write_partitioned(rows, chains_path, SNAPSHOT_KEY, keep_other_partitions=keep_other_partitions)
+    chains = without_markers(read_partitioned(spark, chains_path, CHAIN_SCHEMA))
     processed = chains.select(*CHAIN_KEY).distinct()
     run.incomplete.write.mode("overwrite").parquet(_join(target, "reports", "incomplete_pairs"))
     rejected = run.pair_status(processed).where(F.col("pair_status").isin(*REJECTED_STATUSES))
@@ -56,6 +68,25 @@ def unify_landing(run: LandingRun, target: str, keep_other_partitions: bool = Tr
     return chains
 
 
+def score_landing(
+    run: LandingRun, prices: DataFrame, labels: DataFrame, target: str, window_percent: float = LANDED_WINDOW
+) -> DataFrame:
+    """Landing folder to scored strikes, written under ``scores/``.
+
+    Each chain is priced with its validated spot and scored by itself over the
+    strikes within ``window_percent`` of it. A symbol and date with a negative
+    open interest or gamma has no scores and is listed in
+    ``reports/rejected_snapshots``. Returns the written scores."""
+    spark = run.files.sparkSession
+    run.freeze()
+    priced = with_spot(run.chains, prices).checkpoint()
+    scores = score_snapshots(priced, labels, window_percent)
+    scores.write.mode("overwrite").parquet(_join(target, "scores"))
+    rejected = priced.where(negative_inputs(priced)).groupBy(*SNAPSHOT_KEY).agg(F.count("*").alias("n_rows"))
+    rejected.write.mode("overwrite").parquet(_join(target, "reports", "rejected_snapshots"))
+    return spark.read.schema(scores.schema).parquet(_join(target, "scores"))
+
+
 def write_exposures(
     exposures: DataFrame, target: str, partition_by: list[str], keep_other_partitions: bool = True
 ) -> DataFrame:

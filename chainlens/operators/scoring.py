@@ -81,6 +81,18 @@ def domain_check(coerced: DataFrame) -> DataFrame:
     ).select("sheet_id", "n_negative", (F.col("n_negative") > 0).alias("rejected"))
 
 
+def sheet_rejections(coerced: DataFrame) -> DataFrame:
+    """Per rejected sheet, its cells of negative open interest and of negative gamma."""
+    def negative_cells(kind: str) -> Column:
+        cells = [F.coalesce((F.col(f"{side}_{kind}") < 0).cast("long"), F.lit(0)) for side in ("call", "put")]
+        return F.sum(cells[0] + cells[1])
+
+    counts = coerced.groupBy("sheet_id").agg(
+        negative_cells("oi").alias("n_negative_oi"), negative_cells("gamma").alias("n_negative_gamma")
+    )
+    return counts.where((F.col("n_negative_oi") > 0) | (F.col("n_negative_gamma") > 0))
+
+
 def delta_ok() -> Column:
     return F.coalesce(
         F.col("call_delta").between(0.0, 1.0) & F.col("put_delta").between(-1.0, 0.0), F.lit(False)
@@ -146,10 +158,30 @@ def eligibility(window_percent: float | None = None) -> dict[str, Column]:
     }
 
 
-def scored_rows(sheet: DataFrame, window_percent: float | None = None) -> DataFrame:
+def measured_rows(rows: DataFrame, window_percent: float | None = None) -> DataFrame:
+    """Numeric score inputs with their dealer metrics and eligibility masks."""
+    rows = dealer_metrics(rows).withColumn("delta_ok", delta_ok())
+    return rows.select("*", *[e.alias(f"{m}_eligible") for m, e in eligibility(window_percent).items()])
+
+
+def accepted_rows(sheet: DataFrame, window_percent: float | None = None) -> DataFrame:
+    """Measured rows of non-rejected sheets, without group statistics."""
+    rows = coerce_required(resolve_aliases(sheet))
+    rejected = rows.where(negative_inputs(rows)).select("sheet_id").distinct()
+    return measured_rows(rows, window_percent).join(rejected, "sheet_id", "left_anti")
+
+
+def scored_rows(
+    sheet: DataFrame,
+    window_percent: float | None = None,
+    identity: list[str] | None = None,
+    group: list[str] | None = None,
+    reject_by: list[str] | None = None,
+) -> DataFrame:
     """Coerced rows of non-rejected sheets with their dealer metrics, masks
-    and the group statistics needed for z-scores and totals."""
-    return score_numeric_rows(coerce_required(resolve_aliases(sheet)), window_percent)
+    and the group statistics needed for z-scores and totals. ``identity``
+    names the columns kept beside the score inputs."""
+    return score_numeric_rows(coerce_required(resolve_aliases(sheet, identity)), window_percent, group, reject_by)
 
 
 def score_numeric_rows(
@@ -161,12 +193,14 @@ def score_numeric_rows(
     """Rows that already hold the ten numeric score inputs, scored within
     ``group`` (default: sheet and expiry; null group values form their own
     group). Every row of a ``reject_by`` scope (default: the sheet) holding a
-    negative open interest or gamma is dropped."""
-    group = group or GROUP
-    reject_by = reject_by or ["sheet_id"]
-    rows = dealer_metrics(rows).withColumn("delta_ok", delta_ok())
-    elig = eligibility(window_percent)
-    rows = rows.select("*", *[e.alias(f"{m}_eligible") for m, e in elig.items()])
+    negative open interest or gamma is dropped; an empty ``reject_by`` makes the
+    whole table one scope."""
+    group = GROUP if group is None else group
+    reject_by = ["sheet_id"] if reject_by is None else reject_by
+    rows = measured_rows(rows, window_percent)
+    if not reject_by:
+        rows = rows.withColumn("whole_table", F.lit(True))
+        group, reject_by = [*group, "whole_table"], ["whole_table"]
 
     stats_aggs = [F.count_if(negative_inputs(rows)).alias("group_negative")]
     for m in SCORE_METRICS:

@@ -11,35 +11,6 @@ from pyspark.sql import functions as F
 
 from chainlens.schema import LABEL_FIELDS, SCORE_METRICS
 
-# Default decision table: (metric, band, meaning, csp_action, cc_action,
-# equity_action) codes for the six bands of each metric, band 0 lowest.
-DEFAULT_BAND_LABELS = [
-    ("dex", 0, "extreme_downside", "never", "hedge_only", "support_fails"),
-    ("dex", 1, "strong_downside", "avoid", "near_resistance", "support_weak"),
-    ("dex", 2, "mild_downside", "needs_gamma_and_level", "attractive", "confirm_support"),
-    ("dex", 3, "neutral", "ideal", "ideal", "normal_levels"),
-    ("dex", 4, "upside_capped", "strong", "resistance_only", "levels_hold"),
-    ("dex", 5, "upside_suppressed", "best", "avoid", "pin_risk"),
-    ("gex", 0, "extreme_short_gamma", "avoid", "hedge_only", "violent_breaks"),
-    ("gex", 1, "unstable", "avoid_or_tiny", "wait_or_hedge", "levels_unreliable"),
-    ("gex", 2, "mild_short_gamma", "needs_support", "attractive", "breakouts_likely"),
-    ("gex", 3, "neutral", "normal", "normal", "normal_levels"),
-    ("gex", 4, "mean_reverting", "preferred", "less_attractive", "levels_attract"),
-    ("gex", 5, "pinned", "best", "resistance_only", "range_bound"),
-    ("gex_skew", 0, "calls_strong", "avoid", "strongly_favored", "resistance_strong"),
-    ("gex_skew", 1, "calls_lead", "needs_other_metrics", "favored", "fade_rallies"),
-    ("gex_skew", 2, "calls_mild", "selective", "slightly_favored", "resistance_leads"),
-    ("gex_skew", 3, "balanced", "neutral", "neutral", "no_edge"),
-    ("gex_skew", 4, "puts_mild", "favored", "selective", "support_leads"),
-    ("gex_skew", 5, "puts_strong", "strongly_favored", "avoid", "support_strong"),
-    ("vol_shock", 0, "very_low", "ok_if_others_ok", "ok", "slow_clean_breaks"),
-    ("vol_shock", 1, "low", "ok", "ok", "breakouts_stall"),
-    ("vol_shock", 2, "mild", "normal", "normal", "controlled"),
-    ("vol_shock", 3, "neutral", "ideal", "ideal", "clean_reactions"),
-    ("vol_shock", 4, "high", "needs_support", "resistance_only", "whipsaw"),
-    ("vol_shock", 5, "shock_prone", "avoid", "avoid", "gap_risk"),
-]
-
 N_BANDS = 6
 
 
@@ -62,13 +33,6 @@ def add_bands(df: DataFrame) -> DataFrame:
     return df.select("*", *[z_band(F.col(f"{m}_z")).alias(f"{m}_band") for m in SCORE_METRICS])
 
 
-def default_band_labels(spark) -> DataFrame:
-    return spark.createDataFrame(
-        DEFAULT_BAND_LABELS,
-        "metric string, band int, meaning string, csp_action string, cc_action string, equity_action string",
-    )
-
-
 def add_labels(df: DataFrame, labels: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """Look up the four label fields of each metric's band; a null score
     gives four empty strings.

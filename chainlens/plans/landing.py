@@ -33,12 +33,13 @@ DEFAULT_LANDING_DIR = "/landing/"
 
 
 class LandingRun:
-    """All stages of one landing run over a file listing and its lines."""
+    """All stages of one landing run over a file listing and its lines. The
+    catalog stages need no lines."""
 
     def __init__(
         self,
         files: DataFrame,
-        lines: DataFrame,
+        lines: DataFrame | None = None,
         landing_dir: str = DEFAULT_LANDING_DIR,
         synonyms: DataFrame | None = None,
     ):
@@ -82,7 +83,10 @@ class LandingRun:
     def facts(self) -> DataFrame:
         """Keyed files with every file-level verdict; with synonyms, the
         header verdict accepts them."""
-        facts = fl.file_facts(self.keys, self.profile)
+        return self._verdicts(self.profile)
+
+    def _verdicts(self, profile: DataFrame) -> DataFrame:
+        facts = fl.file_facts(self.keys, profile)
         if self.synonyms is None:
             return facts
         synonym_headers = fl.header_with_synonyms(self.keys, self.lines, self.synonyms)
@@ -102,7 +106,8 @@ class LandingRun:
 
     @cached_property
     def headers(self) -> DataFrame:
-        return fl.header_contract(self.facts)
+        """Header verdicts, read from the first line of each file alone."""
+        return fl.header_contract(self._verdicts(fl.file_profile(self.lines.where(F.col("line_no") == 1))))
 
     @cached_property
     def ragged(self) -> DataFrame:

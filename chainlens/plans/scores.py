@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from chainlens.operators.ordering import with_position
 from chainlens.operators.scoring import score_numeric_rows, scored_rows
-from chainlens.operators.signals import add_bands, add_flags, add_labels, default_band_labels
-from chainlens.schema import CHAIN_KEY, LABEL_FIELDS, SCORE_METRICS, SCORE_REQUIRED
+from chainlens.operators.signals import add_bands, add_flags, add_labels
+from chainlens.schema import CHAIN_KEY, LABEL_FIELDS, SCORE_METRICS, SCORE_REQUIRED, SNAPSHOT_KEY
 
 VOL_SHOCK_SOURCE = "vega_x_oi_proxy"
 
+SHEET_IDENTITY = ["cell_id", "sheet_id"]
 SCORE_COLUMNS = (
-    ["cell_id", "sheet_id", "expiry", "spot", "strike"]
+    ["spot", "strike"]
     + [f"{m}_z" for m in SCORE_METRICS]
     + [f"{m}_{f}" for m in SCORE_METRICS for f in LABEL_FIELDS]
     + ["vol_shock_source"]
@@ -27,16 +28,9 @@ FLAG_COLUMNS = ["csp_flag", "cc_flag"]
 DIAGNOSTIC_COLUMNS = ["dex_total", "net_gex_total", "gex_skew_total", "vega_expo_total", "eps", "m", "window_percent"]
 
 
-def score_table(
-    sheet: DataFrame,
-    labels: DataFrame | None = None,
-    window_percent: float | None = None,
-) -> DataFrame:
-    """Every scored row with all intermediate columns, labels and flags."""
-    labels = labels if labels is not None else default_band_labels(sheet.sparkSession)
-    scored = add_bands(scored_rows(sheet, window_percent))
-    labelled = add_labels(scored, labels)
-    return add_flags(labelled).select(
+def with_verdicts(scored: DataFrame, labels: DataFrame, window_percent: float | None = None) -> DataFrame:
+    """Scored rows with their bands, labels, flags and the parameters used."""
+    return add_flags(add_labels(add_bands(scored), labels)).select(
         "*",
         F.lit(VOL_SHOCK_SOURCE).alias("vol_shock_source"),
         F.lit(100).cast("int").alias("m"),
@@ -46,42 +40,53 @@ def score_table(
 
 def compute_scores(
     sheet: DataFrame,
-    labels: DataFrame | None = None,
+    labels: DataFrame,
     window_percent: float | None = None,
     include_flags: bool = False,
     include_diagnostics: bool = False,
+    identity: list[str] | None = None,
+    group: list[str] | None = None,
+    reject_by: list[str] | None = None,
 ) -> DataFrame:
-    """The score output: key, spot, strike, four z-scores, sixteen labels and
-    the provenance tag, optionally with flags and diagnostics."""
-    cols = list(SCORE_COLUMNS)
+    """The score output: identity, expiry, spot, strike, four z-scores, sixteen
+    labels and the provenance tag, optionally with flags and diagnostics.
+
+    By default ``sheet`` holds uploaded sheets. Any other table with the ten
+    numeric inputs can be scored too: ``identity`` names its columns to keep,
+    ``group`` the columns (``expiry`` or kept ones) within which z-scores are
+    taken, and ``reject_by`` those that share a rejection, none meaning the
+    whole table."""
+    identity = SHEET_IDENTITY if identity is None else identity
+    cols = [*identity, "expiry", *SCORE_COLUMNS]
     if include_flags:
         cols += FLAG_COLUMNS
     if include_diagnostics:
         cols += DIAGNOSTIC_COLUMNS
-    return score_table(sheet, labels, window_percent).select(*cols)
-
-
-CHAIN_SCORE_COLUMNS = (
-    ["row_id", *CHAIN_KEY, "spot", "strike"]
-    + [f"{m}_z" for m in SCORE_METRICS]
-    + [f"{m}_{f}" for m in SCORE_METRICS for f in LABEL_FIELDS]
-    + ["vol_shock_source"]
-)
+    scored = scored_rows(sheet, window_percent, identity, group, reject_by)
+    return with_verdicts(scored, labels, window_percent).select(*cols)
 
 
-def score_chains(chains: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+def score_chains(chains: DataFrame, labels: DataFrame) -> DataFrame:
     """Score stored chain rows the way sheets are scored, one group per chain
     (symbol, snapshot_date, expiry): dealer z-scores over the chain's eligible
     strikes and their band labels. A chain holding a negative open interest
     or gamma is left out. ``chains`` carries ``row_id``, the chain key and the
     ten numeric inputs (spot, strike and each side's delta, gamma, open
     interest and vega)."""
-    labels = labels if labels is not None else default_band_labels(chains.sparkSession)
     rows = chains.select("row_id", *CHAIN_KEY, *SCORE_REQUIRED)
-    scored = add_bands(score_numeric_rows(rows, group=CHAIN_KEY, reject_by=CHAIN_KEY))
-    return add_labels(scored, labels).select(
-        "*", F.lit(VOL_SHOCK_SOURCE).alias("vol_shock_source")
-    ).select(*CHAIN_SCORE_COLUMNS)
+    scored = score_numeric_rows(rows, group=CHAIN_KEY, reject_by=CHAIN_KEY)
+    return with_verdicts(scored, labels).select("row_id", *CHAIN_KEY, *SCORE_COLUMNS)
+
+
+def score_snapshots(chains: DataFrame, labels: DataFrame, window_percent: float) -> DataFrame:
+    """Score chain rows per chain over the strikes within ``window_percent`` of
+    the spot, with flags and diagnostics. A symbol and date holding a negative
+    open interest or gamma is left out."""
+    rows = chains.select(*CHAIN_KEY, *SCORE_REQUIRED)
+    scored = score_numeric_rows(rows, window_percent, group=CHAIN_KEY, reject_by=SNAPSHOT_KEY)
+    return with_verdicts(scored, labels, window_percent).select(
+        *CHAIN_KEY, *SCORE_COLUMNS, *FLAG_COLUMNS, *DIAGNOSTIC_COLUMNS
+    )
 
 
 def sort_scores(scores: DataFrame, sort_by: str = "strike") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.jobs import unify_landing
+from chainlens.operators import levels as lv
 from chainlens.operators import pairing as pr
 from chainlens.operators import scan as sc
 from chainlens.operators.ordering import with_position
@@ -33,30 +34,35 @@ def landing_run(spark: SparkSession, root: str, with_synonyms: bool = False) ->
     )
 
 
+def _listing(spark: SparkSession, root: str) -> LandingRun:
+    """A run for the stages that need no file body."""
+    return LandingRun(tables.export_files(spark, root))
+
+
 def file_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return landing_run(spark, root).catalog.select("file_id", "path", "file_name", "modified_at", "size_bytes")
+    return _listing(spark, root).catalog.select("file_id", "path", "file_name", "modified_at", "size_bytes")
 
 
 def file_keys(spark: SparkSession, root: str) -> DataFrame:
-    return landing_run(spark, root).keys.select("file_id", "kind", "raw_ticker", "symbol", "expiry", "snapshot_date")
+    return _listing(spark, root).keys.select("file_id", "kind", "raw_ticker", "symbol", "expiry", "snapshot_date")
 
 
 def clean_dates(spark: SparkSession, root: str) -> DataFrame:
-    return landing_run(spark, root).keys.select("file_id", "run_date_text", "snapshot_date")
+    return _listing(spark, root).keys.select("file_id", "run_date_text", "snapshot_date")
 
 
 def newest_file(spark: SparkSession, root: str) -> DataFrame:
-    return landing_run(spark, root).newest.select(
+    return _listing(spark, root).newest.select(
         "symbol", "expiry", "snapshot_date", "kind", "file_id", "n_versions"
     )
 
 
 def pair_files(spark: SparkSession, root: str) -> DataFrame:
-    return landing_run(spark, root).pairs
+    return _listing(spark, root).pairs
 
 
 def incomplete_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return landing_run(spark, root).incomplete
+    return _listing(spark, root).incomplete
 
 
 def header_contract(spark: SparkSession, root: str) -> DataFrame:
@@ -128,6 +134,13 @@ def unify_chains(spark: SparkSession, root: str) -> DataFrame:
     return unify_landing(landing_run(spark, root), scratch_path(spark, "unified"), keep_other_partitions=False)
 
 
+def open_interest_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How open interest moved at each strike since the previous snapshot."""
+    run = landing_run(spark, root)
+    run.freeze()
+    return lv.open_interest_changes(run.chains)
+
+
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     return landing_run(spark, root).summary()
 

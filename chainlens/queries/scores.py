@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainlens.jobs import write_scores
 from chainlens.operators import scoring as sg
-from chainlens.operators.signals import add_bands
+from chainlens.operators.signals import add_bands, add_flags, add_labels
 from chainlens.plans import scores as sc
 from chainlens.schema import LABEL_FIELDS
 from chainlens.session import scratch_path
@@ -21,12 +21,16 @@ def _sheet(spark: SparkSession, root: str) -> DataFrame:
     return tables.score_sheets(spark, root)
 
 
-def _scored(spark: SparkSession, root: str, window_percent: float | None = None) -> DataFrame:
-    return sg.scored_rows(_sheet(spark, root), window_percent)
+def _scored(spark: SparkSession, root: str) -> DataFrame:
+    return sg.scored_rows(_sheet(spark, root))
 
 
-def _table(spark: SparkSession, root: str) -> DataFrame:
-    return sc.score_table(_sheet(spark, root), tables.band_labels(spark, root))
+def _measured(spark: SparkSession, root: str) -> DataFrame:
+    return sg.accepted_rows(_sheet(spark, root))
+
+
+def _flagged(spark: SparkSession, root: str) -> DataFrame:
+    return add_flags(_scored(spark, root))
 
 
 def resolve_aliases(spark: SparkSession, root: str) -> DataFrame:
@@ -41,16 +45,21 @@ def domain_check(spark: SparkSession, root: str) -> DataFrame:
     return sg.domain_check(coerce_required(spark, root))
 
 
+def sheet_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Sheets without scores, with their cells of negative open interest and gamma."""
+    return sg.sheet_rejections(coerce_required(spark, root))
+
+
 def delta_valid(spark: SparkSession, root: str) -> DataFrame:
-    return _scored(spark, root).select("cell_id", "delta_ok")
+    return _measured(spark, root).select("cell_id", "delta_ok")
 
 
 def strike_window(spark: SparkSession, root: str) -> DataFrame:
-    return _scored(spark, root).select("cell_id", sg.in_window(STRIKE_WINDOW).alias("in_window"))
+    return _measured(spark, root).select("cell_id", sg.in_window(STRIKE_WINDOW).alias("in_window"))
 
 
 def score_eligibility(spark: SparkSession, root: str) -> DataFrame:
-    return _scored(spark, root).select(
+    return _measured(spark, root).select(
         "cell_id",
         F.col("dex_eligible"),
         F.col("gex_eligible"),
@@ -60,23 +69,23 @@ def score_eligibility(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dealer_delta(spark: SparkSession, root: str) -> DataFrame:
-    return _scored(spark, root).select("cell_id", "call_dex", "put_dex", "dex")
+    return _measured(spark, root).select("cell_id", "call_dex", "put_dex", "dex")
 
 
 def moneyness_sign(spark: SparkSession, root: str) -> DataFrame:
-    return _scored(spark, root).select("cell_id", "eps", "sign_call", "sign_put")
+    return _measured(spark, root).select("cell_id", "eps", "sign_call", "sign_put")
 
 
 def dealer_gamma(spark: SparkSession, root: str) -> DataFrame:
-    return _scored(spark, root).select("cell_id", "call_gex", "put_gex", "gex")
+    return _measured(spark, root).select("cell_id", "call_gex", "put_gex", "gex")
 
 
 def gamma_skew(spark: SparkSession, root: str) -> DataFrame:
-    return _scored(spark, root).select("cell_id", "gex_skew")
+    return _measured(spark, root).select("cell_id", "gex_skew")
 
 
 def vol_shock(spark: SparkSession, root: str) -> DataFrame:
-    return _scored(spark, root).select("cell_id", "call_vega_expo", "put_vega_expo", "vega_expo", "vol_shock")
+    return _measured(spark, root).select("cell_id", "call_vega_expo", "put_vega_expo", "vega_expo", "vol_shock")
 
 
 def masked_zscores(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +103,8 @@ def z_bands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _labels(spark: SparkSession, root: str, metric: str) -> DataFrame:
-    return _table(spark, root).select("cell_id", *[f"{metric}_{f}" for f in LABEL_FIELDS])
+    labelled = add_labels(add_bands(_scored(spark, root)), tables.band_labels(spark, root), [metric])
+    return labelled.select("cell_id", *[f"{metric}_{f}" for f in LABEL_FIELDS])
 
 
 def delta_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -114,11 +124,11 @@ def vol_shock_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def put_flag(spark: SparkSession, root: str) -> DataFrame:
-    return _table(spark, root).select("cell_id", "csp_flag")
+    return _flagged(spark, root).select("cell_id", "csp_flag")
 
 
 def call_flag(spark: SparkSession, root: str) -> DataFrame:
-    return _table(spark, root).select("cell_id", "cc_flag")
+    return _flagged(spark, root).select("cell_id", "cc_flag")
 
 
 def _scores(spark: SparkSession, root: str) -> DataFrame:
@@ -152,7 +162,7 @@ def sort_proximity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flag_summary(spark: SparkSession, root: str) -> DataFrame:
-    return sc.flag_summary(_table(spark, root))
+    return sc.flag_summary(_flagged(spark, root))
 
 
 def sink_json(spark: SparkSession, root: str) -> DataFrame:

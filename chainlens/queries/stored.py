@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.numeric import round_floats
 from chainlens.functions.text import clean_symbol
-from chainlens.jobs import write_exposure_report, write_priced_exposures
+from chainlens.jobs import score_landing, write_exposure_report, write_priced_exposures
 from chainlens.operators import exposures as ex
+from chainlens.operators import levels as lv
 from chainlens.operators import spot as sp
 from chainlens.operators.spot import with_spot
 from chainlens.plans import stored as st
@@ -167,6 +168,22 @@ def chain_exposure_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def gamma_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Support, resistance and gamma-flip strikes of each priced landing chain."""
+    return lv.gamma_levels(_priced(spark, root))
+
+
+def exposure_by_expiry(spark: SparkSession, root: str) -> DataFrame:
+    """Net exposures of each expiry of the priced landing chains."""
+    return lv.exposure_by_expiry(_priced(spark, root))
+
+
+def landed_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Unify, price and score the landing folder; the scores are written to a
+    new folder under the shared checkpoint folder and read back."""
+    prices, labels = tables.spot_prices(spark, root), tables.band_labels(spark, root)
+    return score_landing(landing_run(spark, root), prices, labels, scratch_path(spark, "landed-scores"))
+
 
 def chain_scores(spark: SparkSession, root: str) -> DataFrame:
     """Dealer z-scores and band labels for every stored chain row, scored per
