@@ -21,6 +21,8 @@ Partitioned writes replace only the partitions present in the new result.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,11 @@ from chainlens.operators.scoring import negative_inputs
 from chainlens.operators.spot import with_spot
 from chainlens.plans.landing import LandingRun
 from chainlens.plans.scores import score_snapshots
+from chainlens.plans.stored import exposure_table
 from chainlens.schema import CHAIN_KEY, CHAIN_SCHEMA, LABEL_FIELDS, SCORE_METRICS, SNAPSHOT_KEY
 from chainlens.sinks import read_csv, read_partitioned, write_json_lines, write_partitioned
+from chainlens.sources.landing_folder import list_landing_files, read_landing_lines
+from chainlens.sources.stored_folder import read_stored_chains
 
 REJECTED_STATUSES = ("bad_header", "ragged")
 # Landed chains are scored over the strikes within this share of the spot.
@@ -68,6 +73,20 @@ def unify_landing(run: LandingRun, target: str, keep_other_partitions: bool = Tr
     return chains
 
 
+def unify_folder(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """``unify_landing`` over the CSV files directly in ``folder``. A rerun
+    replaces each symbol and date that the files name, and keeps all others."""
+    files, lines = list_landing_files(spark, folder), read_landing_lines(spark, folder)
+    return unify_landing(LandingRun(files, lines, re.sub(r"^file:/*", "/", folder)), target)
+
+
+def report_stored_folder(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Exposure report of a folder of stored chain CSV files, written one
+    output per symbol and snapshot date. These files hold no vega."""
+    report = exposure_table(read_stored_chains(spark, folder), SNAPSHOT_KEY)
+    return write_exposure_report(report.drop("call_vega", "put_vega"), target)
+
+
 def score_landing(
     run: LandingRun, prices: DataFrame, labels: DataFrame, target: str, window_percent: float = LANDED_WINDOW
 ) -> DataFrame:
