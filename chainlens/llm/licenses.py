@@ -1,6 +1,8 @@
 """License notices in documents, by a set join with notice templates.
 
-A text block is one line, and its set holds the hashes of its word pairs. A
+Notices are often wrapped, so a text block is a window of words that runs on
+over line breaks, and its set holds the hashes of its word pairs. Windows
+overlap by half, and half a window is twice as long as the longest template. A
 template is found where a block contains enough of its pairs. Pairs are ordered
 by how rare they are in all documents; a block that contains a template must
 hold one of the few rarest pairs, the template's prefix, and only such blocks
@@ -55,19 +57,23 @@ def phrase_places(words: Column, phrases: dict[str, str]) -> Column:
 
 
 def find_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", templates: dict[str, str] | None = None, percent: int = PERCENT) -> DataFrame:
-    """(row_key, line, label, containment) for every block that contains
+    """(row_key, block, label, containment) for every block that contains
     ``percent`` or more of a template's word pairs. Equal rows
     share their ``row_key`` and their results."""
     spark = docs.sparkSession
     given = spark.createDataFrame(list((templates or TEMPLATES).items()), "label string, template string")
-    pairs = F.array_distinct(word_runs(alphanumeric_words(F.col("template")), PAIR)).alias("pairs")
-    wanted = stored(given.select("label", pairs).where("size(pairs) > 0"), "templates")
+    words = alphanumeric_words(F.col("template"))
+    pairs = F.array_distinct(word_runs(words, PAIR)).alias("pairs")
+    wanted = stored(given.select("label", F.size(words).alias("n_words"), pairs).where("size(pairs) > 0"), "templates")
     parts = wanted.select("label", F.size("pairs").alias("size"), F.explode("pairs").alias("pair"))
+    half = 2 * (wanted.agg(F.max("n_words")).first()[0] or 1)
 
-    lines = docs.select(row_key(id_column, text_column), F.posexplode(F.split(text_column, "\n")).alias("line", "block"))
-    blocks = lines.select("row_key", "line", F.array_distinct(word_runs(alphanumeric_words(F.col("block")), PAIR)).alias("pairs"))
-    tokens = blocks.select("row_key", "line", F.size("pairs").alias("block_size"), F.explode("pairs").alias("pair"))
-    found = stored(tokens.join(stored(parts.select("pair").distinct(), "template-pairs"), "pair"), "found-pairs")
+    texts = docs.select(row_key(id_column, text_column), word_runs(alphanumeric_words(F.col(text_column)), PAIR).alias("pairs"))
+    tokens = texts.select("row_key", F.posexplode("pairs").alias("at", "pair"))
+    last = F.floor(F.col("at") / half).cast("int")
+    blocks = F.explode(F.sequence(F.greatest(last - 1, F.lit(0)), last)).alias("block")
+    known = tokens.join(stored(parts.select("pair").distinct(), "template-pairs"), "pair")
+    found = stored(known.select("row_key", blocks, "pair"), "found-pairs")
 
     counts = found.groupBy("pair").count()
     rarest_first = Window.partitionBy("label").orderBy(F.coalesce("count", F.lit(0)), "pair")
@@ -78,15 +84,15 @@ def find_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         .withColumn("need", need)
         .where("place <= size - need + 1")
     )
-    candidates = found.join(prefixes, "pair").where("block_size >= need").select("row_key", "line", "label").distinct()
-    held = found.join(candidates.select("row_key", "line").distinct(), ["row_key", "line"], "left_semi")
-    held = held.groupBy("row_key", "line").agg(F.collect_set("pair").alias("held"))
+    candidates = found.join(prefixes, "pair").select("row_key", "block", "label").distinct()
+    held = found.join(candidates.select("row_key", "block").distinct(), ["row_key", "block"], "left_semi")
+    held = held.groupBy("row_key", "block").agg(F.collect_set("pair").alias("held"))
     shared = F.size(F.array_intersect("pairs", "held"))
     return (
-        candidates.join(held, ["row_key", "line"])
+        candidates.join(held, ["row_key", "block"])
         .join(wanted, "label")
         .where(100 * shared >= percent * F.size("pairs"))
-        .select("row_key", "line", "label", (shared / F.size("pairs")).alias("containment"))
+        .select("row_key", "block", "label", (shared / F.size("pairs")).alias("containment"))
     )
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import re
+import textwrap
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from chainlens.llm.decontamination import drop_contaminated, find_passages
 from chainlens.llm.languages import fit_languages, identify_languages
-from chainlens.llm.licenses import scan_licenses
+from chainlens.llm.licenses import TEMPLATES, scan_licenses
 from chainlens.llm.likelihood import PieceLattice, score_texts
 from chainlens.llm.quality import judge_quality, keep_quality, order_rules
 from tests.llm.conftest import ODD_TEXTS, sentence
@@ -91,6 +92,16 @@ def test_license_phrases_and_notices(make_docs):
     assert [rows[i].n_words for i in range(n)] == [len(words_of(t)) for t in ODD_TEXTS]
 
 
+def test_wrapped_license_notices(make_docs):
+    notices = [TEMPLATES["mit"], TEMPLATES["bsd"], TEMPLATES["agpl"]]
+    texts = [sentence(30 + i, 85) + "\n" + textwrap.fill(notice, width) + "\n" + sentence(40, 50) for i, notice in enumerate(notices) for width in (72, 20)]
+    apart = notices[0].split()
+    texts.append(" ".join(apart[:10]) + "\n" + sentence(50, 300) + "\n" + " ".join(apart[10:]))
+    rows = {r.doc_id: r for r in scan_licenses(make_docs(texts)).collect()}
+    assert [rows[i].notices for i in range(len(texts))] == [["mit"]] * 2 + [["bsd"]] * 2 + [["agpl"]] * 2 + [[]]
+    assert all(rows[i].containment == 1.0 for i in range(6))
+
+
 def test_lattice_sums_over_all_segmentations():
     lattice = PieceLattice({b" a": 5, b"ab": 3, b"b": 2, b" ab": 1})
 
