@@ -46,5 +46,7 @@ def word_runs(words: Column, size: int) -> Column:
 
 def row_key(id_column: str, text_column: str) -> Column:
     """128-bit key of a row's id and text. What depends on the text alone can be
-    joined on it, and the id spreads the copies of a text."""
-    return F.unhex(F.md5(F.concat_ws("/", F.col(id_column).cast("string"), text_column))).alias("row_key")
+    joined on it, and the id spreads the copies of a text. The id's length comes
+    first, so that no id runs into the text and a missing id is told apart."""
+    name = F.col(id_column).cast("string")
+    return F.unhex(F.md5(F.concat_ws("/", F.coalesce(F.length(name), F.lit(-1)).cast("string"), name, text_column))).alias("row_key")

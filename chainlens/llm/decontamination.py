@@ -35,6 +35,13 @@ def find_passages(
     and items have no words and no hits. An item without an id adds hit words
     but no id. Repeated rows get equal results.
     """
+    return _passages_by_row(docs, benchmark, id_column, text_column, item_column, item_text_column).drop("row_key")
+
+
+def _passages_by_row(
+    docs: DataFrame, benchmark: DataFrame, id_column: str, text_column: str, item_column: str = "item_id", item_text_column: str = "text"
+) -> DataFrame:
+    """The result of ``find_passages`` with the ``row_key`` of each row."""
     key = row_key(id_column, text_column)
     words = alphanumeric_words(F.col(item_text_column)).alias("words")
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), words).where("size(words) > 0").distinct()
@@ -100,6 +107,7 @@ def find_passages(
         docs.select(F.col(id_column), key, F.size(alphanumeric_words(F.col(text_column))).alias("n_words"))
         .join(hits, "row_key", "left")
         .select(
+            "row_key",
             id_column,
             F.col("n_words").cast("long").alias("n_words"),
             F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
@@ -114,6 +122,9 @@ def is_contaminated(percent: int = 5) -> Column:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` without the documents that benchmark passages contaminate."""
-    found = find_passages(docs, benchmark, id_column, text_column).where(is_contaminated())
-    return docs.join(found.select(id_column).distinct(), id_column, "left_anti").select(*docs.columns)
+    """``docs`` without the documents that benchmark passages contaminate.
+
+    Each row is judged by its own text, also where ids are missing or shared."""
+    found = _passages_by_row(docs, benchmark, id_column, text_column).where(is_contaminated())
+    found = found.select(F.col("row_key").alias("contaminated_key")).distinct()
+    return docs.join(found, row_key(id_column, text_column) == F.col("contaminated_key"), "left_anti")

@@ -212,6 +212,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 85) -> DataFrame:
-    """``docs`` with one document left of each group of near duplicates."""
-    dropped = near_duplicates(docs, id_column, text_column, percent).where("not kept").select(id_column)
-    return docs.join(dropped, id_column, "left_anti").select(*docs.columns)
+    """``docs`` with one document left of each group of near duplicates.
+
+    Rows are compared one by one, also where ids are missing or shared. The row
+    with the smallest id stays, and one without an id only if no other has one.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "rows")
+    texts = rows.select("row", F.col("doc")[text_column].alias("text"))
+    groups = near_duplicates(texts, "row", "text", percent).select("row", "component_id")
+    names = rows.select("row", F.col("doc")[id_column].alias("name"))
+    first = F.min(F.struct(F.col("name").isNull().alias("unnamed"), "name", "row"))["row"]
+    kept = groups.join(names, "row").groupBy("component_id").agg(first.alias("row"))
+    dropped = groups.join(kept, "row", "left_anti").select("row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

@@ -44,6 +44,13 @@ def test_passages_equal_a_scan_of_all_windows(make_docs, spark):
     assert find_passages(make_docs(["a b"]), benchmark.limit(0)).first().n_hit == 0
 
 
+def test_contaminated_rows_with_missing_or_shared_ids(spark):
+    item, clean = sentence(10, 30), sentence(14, 30)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(None, item), (None, clean), (1, item), (1, clean)], "doc_id long, text string")
+    assert {tuple(r) for r in drop_contaminated(docs, benchmark).collect()} == {(None, clean), (1, clean)}
+
+
 def test_quality_measures_and_cascade(make_docs):
     texts = ODD_TEXTS + ["same line here\n" * 12, sentence(20, 60) + " " + sentence(20, 8), "sign### " * 9 + sentence(21, 12)]
     report = ["n_words", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -41,6 +41,13 @@ def test_groups_equal_all_pairs(make_docs):
     assert kept.columns == make_docs([]).columns
 
 
+def test_rows_with_missing_or_shared_ids_are_compared_one_by_one(spark):
+    a, b, c, d = (sentence(60 + i, 50) for i in range(4))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (None, a), (4, None), (None, "")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [(1, a), (2, b), (3, c), (None, d), (4, None), (None, "")]))
+
+
 def test_empty_table(make_docs):
     assert near_duplicates(make_docs([])).collect() == []
 
