@@ -27,8 +27,8 @@ from chainlens.llm.components import connected_components
 from chainlens.llm.shingles import mix64, shingle_set
 from chainlens.llm.storage import stored
 
-BANDS = 16
-# Two permutations a band: four values. Sets at 0.85 miss all bands once in 100,000 pairs.
+BANDS = 24
+# Two permutations a band: four values. Sets at 0.80 miss all bands once in 300,000 pairs.
 _PERMUTATIONS = np.random.default_rng(7).integers(1, 1 << 63, 2 * BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BLOCK_SHINGLES = 2_000_000
 FILTER_BITS = 1 << 24

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+import corpus_pipeline
 from chainlens.llm.components import connected_components
 from chainlens.llm.near_duplicates import drop_near_duplicates, joining_links, near_duplicates
 from tests.llm.conftest import ODD_TEXTS, sentence
@@ -48,6 +49,16 @@ def test_rows_with_missing_or_shared_ids_are_compared_one_by_one(spark):
     assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [(1, a), (2, b), (3, c), (None, d), (4, None), (None, "")]))
 
 
+def test_pipeline_drops_copies_from_80_percent_on(make_docs, spark):
+    base = sentence(70, 200).split()
+    copies = [" ".join("new" if k in range(10, 10 + 30 * n, 30) else w for k, w in enumerate(base)) for n in (0, 4, 6)]
+    same = [len(shingles(copies[0]) & shingles(c)) / len(shingles(copies[0]) | shingles(c)) for c in copies]
+    assert 0.80 <= same[1] < 0.85 and same[2] < 0.80
+    kept = corpus_pipeline.near_duplicates(spark, make_docs([copies[0], copies[1]]), "")
+    assert [r.doc_id for r in kept.collect()] == [0]
+    assert corpus_pipeline.near_duplicates(spark, make_docs([copies[0], copies[2]]), "").count() == 2
+
+
 def test_empty_table(make_docs):
     assert near_duplicates(make_docs([])).collect() == []
 
