@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chainlens.llm.storage import stored
 
 # Keys are counted in this many steps per source; only the step in which a target ends is sorted.
-STEPS = 1 << 16
+STEPS = 1 << 13
 MIN_QUALITY = 0.1
 
 

@@ -27,9 +27,9 @@ TOP = 2000
 # Frequent pairs are looked up in this many bits; too few make the second pass longer, not wrong.
 PAIR_BITS = 1 << 25
 # Words of text that one step works on, distinct words that a task numbers, and runs that its trie holds.
-STEP_WORDS = 1 << 21
-VOCABULARY = 1 << 20
-TRIE_RUNS = 1 << 19
+STEP_WORDS = 1 << 20
+VOCABULARY = 1 << 18
+TRIE_RUNS = 1 << 18
 CONTAINER_RUNS = 1 << 12
 
 # All characters that end a piece become a full stop, and a tab becomes a blank.
