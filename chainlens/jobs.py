@@ -30,6 +30,7 @@ from chainlens.operators.pairing import disjoint_pairs
 from chainlens.operators.partitions import mark_empty, touched_partitions, without_markers
 from chainlens.operators.scoring import negative_inputs
 from chainlens.operators.spot import with_spot
+from chainlens.operators.volatility import volatility_range, volatility_summaries
 from chainlens.plans.landing import LandingRun
 from chainlens.plans.scores import score_snapshots
 from chainlens.plans.stored import exposure_table
@@ -106,6 +107,15 @@ def score_landing(
     return spark.read.schema(scores.schema).parquet(_join(target, "scores"))
 
 
+def summarize_volatility(chains: DataFrame, target: str) -> DataFrame:
+    """Store a summary of implied volatility per symbol and snapshot date at
+    ``target``, in place of those of the same dates, and return each symbol's
+    usual range over all dates stored there."""
+    summaries = volatility_summaries(chains)
+    write_partitioned(summaries, target, ["snapshot_date"])
+    return volatility_range(read_partitioned(chains.sparkSession, target, summaries.schema))
+
+
 def write_exposures(
     exposures: DataFrame, target: str, partition_by: list[str], keep_other_partitions: bool = True
 ) -> DataFrame:

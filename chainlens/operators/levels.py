@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlens.schema import CHAIN_KEY
+from chainlens.schema import CHAIN_KEY, CONTRACT_MULTIPLIER
 
 # Exposures are rounded to three places, so a running sum this close to zero counts as zero.
 ZERO_SUM = 0.0005
+# Payouts that differ by no more than this are equal.
+EQUAL_PAYOUT = 0.005
 
 
 def gamma_levels(priced: DataFrame) -> DataFrame:
@@ -86,3 +88,54 @@ def open_interest_changes(chains: DataFrame) -> DataFrame:
         *[side(s, True).alias(s) for s in sides], *[side(s, False).alias(f"previous_{s}") for s in sides]
     )
     return both.select("*", *[(F.col(s) - F.col(f"previous_{s}")).alias(f"{s}_change") for s in sides])
+
+
+def max_pain(chains: DataFrame) -> DataFrame:
+    """Per chain, the strike at which its open options pay their holders least
+    if the spot ends there, and that payout. The lowest strike wins ties.
+
+    The largest open interest counts where a strike repeats. Payouts follow from
+    running sums over the chain's strikes: from one strike to the next, calls
+    gain the gap times the open interest passed so far, and puts likewise from
+    above. Both columns are null for a chain without open interest."""
+    held = lambda side: F.greatest(F.coalesce(F.max(f"{side}_oi"), F.lit(0.0)), F.lit(0.0)).alias(side)
+    strikes = chains.groupBy(*CHAIN_KEY, "strike").agg(held("call"), held("put"))
+    chain = Window.partitionBy(*CHAIN_KEY)
+    up, down = chain.orderBy("strike"), chain.orderBy(F.desc("strike"))
+
+    def paid(side: str, order) -> Column:
+        passed = order.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.abs(F.col("strike") - F.lag("strike").over(order)) * F.sum(side).over(passed), F.lit(0.0))
+
+    steps = strikes.select("*", paid("call", up).alias("call_step")).select("*", paid("put", down).alias("put_step"))
+    calls = steps.select("*", F.sum("put_step").over(down.rowsBetween(Window.unboundedPreceding, 0)).alias("put_sum"))
+    both = calls.select("*", F.sum("call_step").over(up.rowsBetween(Window.unboundedPreceding, 0)).alias("call_sum"))
+    payouts = both.withColumn("payout", (F.col("call_sum") + F.col("put_sum")) * CONTRACT_MULTIPLIER)
+    least = F.col("payout") <= F.min("payout").over(chain) + EQUAL_PAYOUT
+    best = payouts.withColumn("is_least", least).groupBy(*CHAIN_KEY).agg(
+        F.min(F.when(F.col("is_least"), F.struct("strike", "payout"))).alias("best"), F.sum(F.col("call") + F.col("put")).alias("held")
+    )
+    return best.select(
+        *CHAIN_KEY,
+        *[F.when(F.col("held") > 0, F.col(f"best.{c}")).alias(name) for c, name in (("strike", "max_pain_strike"), ("payout", "payout"))],
+    )
+
+
+def exposure_rollup(priced: DataFrame) -> DataFrame:
+    """Net exposures per snapshot date for each expiry, expiry month and symbol
+    and for the whole market; ``level`` names which.
+
+    ``n_priced`` counts the chains with a spot among ``n_chains``: the others
+    lack gamma and delta. Chains are added up first, so that the four levels are
+    built from one row per chain."""
+    measures = ["net_gex", "net_dex", "net_theta_exp"]
+    chains = priced.groupBy(*CHAIN_KEY).agg(*[F.sum(m).alias(m) for m in measures], (F.count("spot") > 0).alias("has_spot"))
+    chains = chains.withColumn("expiry_month", F.trunc("expiry", "month"))
+    levels = {"market": [], "symbol": ["symbol"], "month": ["symbol", "expiry_month"], "expiry": ["symbol", "expiry_month", "expiry"]}
+    keys = ["snapshot_date", *levels["expiry"]]
+    level = F.element_at(F.array(*[F.lit(name) for name in levels]), 4 - sum((F.grouping(k) for k in keys[1:]), F.lit(0)).cast("int"))
+    return (
+        chains.groupingSets([["snapshot_date", *used] for used in levels.values()], *keys)
+        .agg(level.alias("level"), *[F.sum(m).alias(m) for m in measures], F.count("*").alias("n_chains"), F.count_if("has_spot").alias("n_priced"))
+        .select("snapshot_date", "level", *keys[1:], *measures, "n_chains", "n_priced")
+    )

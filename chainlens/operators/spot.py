@@ -8,12 +8,14 @@ distinct spot is rejected as conflicting.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.text import clean_symbol
 
 PRICE_KEY = ["symbol", "snapshot_date", "expiry"]
+# Price sources by trust, least first; unknown ones come before these.
+SOURCE_TRUST = ["manual", "vendor", "close"]
 
 
 def usable(spot: Column) -> Column:
@@ -82,3 +84,41 @@ def with_spot(chains: DataFrame, prices: DataFrame) -> DataFrame:
     spot = F.coalesce(by_expiry, F.col("date_spot"))
     level = F.when(by_expiry.isNotNull(), F.lit("expiry")).when(F.col("date_spot").isNotNull(), F.lit("date"))
     return joined.withColumn("spot", spot).withColumn("spot_level", level).drop("expiry_spots", "date_spot")
+
+
+def latest_spots(files: DataFrame, prices: DataFrame) -> DataFrame:
+    """The latest usable price that was quoted by each file's modification time.
+
+    ``files`` are keyed files. A price counts for its own expiry or, without
+    one, for every expiry of its symbol, also on later dates. Of prices quoted at
+    the same time, one for the exact expiry goes first, then the more trusted
+    source, then the greatest id. Files without such a price have nulls.
+
+    Times are compared within one day; the last price of each day is carried
+    over to the next ones. A task thus holds one day of one symbol and expiry."""
+    expiry = F.coalesce(F.col("expiry").cast("string"), F.lit("")).alias("for_expiry")
+    trust = sum((F.when(F.col("source") == s, i + 1).otherwise(0) for i, s in enumerate(SOURCE_TRUST)), F.lit(0))
+    quote = F.struct("quoted_at", trust.alias("trust"), "price_id", "spot")
+    file = F.struct("file_id", "expiry", "modified_at")
+    quoted = prices.where(usable(F.col("spot"))).select(
+        clean_symbol("symbol").alias("symbol"), expiry, F.col("quoted_at").alias("time"), quote.alias("quote"), F.lit(None).alias("file")
+    )
+    asked = files.select(
+        "symbol", F.explode(F.array_distinct(F.array(expiry, F.lit("")))).alias("for_expiry"),
+        F.col("modified_at").alias("time"), F.lit(None).alias("quote"), file.alias("file"),
+    )
+    key = ["symbol", "for_expiry"]
+    events = quoted.unionByName(asked).withColumn("day", F.to_date("time"))
+    # A price quoted in the same instant as a file was written still counts for it.
+    in_day = Window.partitionBy(*key, "day").orderBy("time", F.col("file").isNotNull(), "quote")
+    earlier = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy(*key, "day").agg(F.max("quote").alias("last_quote")).select(
+        *key, "day", F.last("last_quote", ignorenulls=True).over(earlier).alias("carried")
+    )
+    so_far = F.last("quote", ignorenulls=True).over(in_day.rowsBetween(Window.unboundedPreceding, 0))
+    found = events.withColumn("so_far", so_far).where("file is not null").join(days, [*key, "day"])
+    found = found.withColumn("found", F.coalesce("so_far", "carried"))
+    ranked = F.struct("found.quoted_at", (F.col("for_expiry") != "").alias("exact"), "found.trust", "found.price_id", "found.spot")
+    return found.groupBy("file", "symbol").agg(F.max(F.when(F.col("found").isNotNull(), ranked)).alias("best")).select(
+        "file.file_id", "symbol", "file.expiry", "file.modified_at", "best.price_id", "best.spot", "best.quoted_at"
+    )

@@ -138,7 +138,7 @@ def sink_partitioned(spark: SparkSession, root: str) -> DataFrame:
 # -- priced landing chains ---------------------------------------------------
 
 
-def _priced(spark: SparkSession, root: str, freeze: bool = False) -> DataFrame:
+def priced_chains(spark: SparkSession, root: str, freeze: bool = False) -> DataFrame:
     run = landing_run(spark, root)
     if freeze:
         run.freeze()
@@ -150,17 +150,17 @@ def priced_exposures(spark: SparkSession, root: str) -> DataFrame:
     written one folder per chain into a new folder under the shared
     checkpoint folder and read back."""
     return write_priced_exposures(
-        _priced(spark, root, freeze=True), scratch_path(spark, "priced-exposures"), keep_other_partitions=False
+        priced_chains(spark, root, freeze=True), scratch_path(spark, "priced-exposures"), keep_other_partitions=False
     )
 
 
 def gamma_leaders(spark: SparkSession, root: str) -> DataFrame:
-    priced = _priced(spark, root)
+    priced = priced_chains(spark, root)
     return priced.where(F.col("net_gex_rank") <= 3).select(*CHAIN_KEY, "strike", "net_gex", "net_gex_rank")
 
 
 def chain_exposure_summary(spark: SparkSession, root: str) -> DataFrame:
-    priced = _priced(spark, root)
+    priced = priced_chains(spark, root)
     return priced.groupBy(*CHAIN_KEY).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.max("spot").alias("spot"),
@@ -170,12 +170,12 @@ def chain_exposure_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def gamma_levels(spark: SparkSession, root: str) -> DataFrame:
     """Support, resistance and gamma-flip strikes of each priced landing chain."""
-    return lv.gamma_levels(_priced(spark, root))
+    return lv.gamma_levels(priced_chains(spark, root))
 
 
 def exposure_by_expiry(spark: SparkSession, root: str) -> DataFrame:
     """Net exposures of each expiry of the priced landing chains."""
-    return lv.exposure_by_expiry(_priced(spark, root))
+    return lv.exposure_by_expiry(priced_chains(spark, root))
 
 
 def landed_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -134,6 +134,8 @@ GREEKS_FIELDS = [
 ]
 FIELDS = {"quotes": QUOTES_FIELDS, "greeks": GREEKS_FIELDS}
 STRIKE_POSITION = {"quotes": 9, "greeks": 8}
+# Prices in quotes exports, by 0-based position.
+PRICE_FIELDS = {"call_bid": 2, "call_ask": 3, "put_bid": 12, "put_ask": 13}
 
 # File-name shapes of the two vendor exports; matched against the whole name,
 # ignoring case, quotes first.
