@@ -14,6 +14,10 @@ Layouts:
 * exposure report: one folder per symbol and snapshot_date;
 * landed scores: ``scores/`` and ``reports/rejected_snapshots``;
 * priced exposures: one folder per symbol, snapshot_date and expiry;
+* priced folder: ``exposures/`` like that, and the pair reports of the unify job
+  with ``reports/unpriced_chains``;
+* scored sheets: ``csv/`` with one folder per sheet, ``json/`` and
+  ``reports/rejected_sheets``;
 * strike scores: one CSV dataset with a header and, if asked, JSON Lines.
 
 Partitioned writes replace only the partitions present in the new result.
@@ -21,21 +25,20 @@ Partitioned writes replace only the partitions present in the new result.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.operators.pairing import disjoint_pairs
 from chainlens.operators.partitions import mark_empty, touched_partitions, without_markers
-from chainlens.operators.scoring import negative_inputs
+from chainlens.operators.scoring import coerce_required, negative_inputs, sheet_rejections
 from chainlens.operators.spot import with_spot
 from chainlens.operators.volatility import volatility_range, volatility_summaries
 from chainlens.plans.landing import LandingRun
-from chainlens.plans.scores import score_snapshots
+from chainlens.plans.scores import compute_scores, score_snapshots
 from chainlens.plans.stored import exposure_table
 from chainlens.schema import CHAIN_KEY, CHAIN_SCHEMA, LABEL_FIELDS, SCORE_METRICS, SNAPSHOT_KEY
-from chainlens.sinks import read_csv, read_partitioned, write_json_lines, write_partitioned
+from chainlens.sinks import read_csv, read_json_lines, read_partitioned, write_json_lines, write_partitioned
+from chainlens.sources.csv_folders import read_score_sheets, read_spot_prices
 from chainlens.sources.landing_folder import list_landing_files, read_landing_lines
 from chainlens.sources.stored_folder import read_stored_chains
 
@@ -66,19 +69,69 @@ def unify_landing(run: LandingRun, target: str, keep_other_partitions: bool = Tr
     rows = mark_empty(run.chains, touched_partitions(run.keys)) if keep_other_partitions else run.chains
     write_partitioned(rows, chains_path, SNAPSHOT_KEY, keep_other_partitions=keep_other_partitions)
     chains = without_markers(read_partitioned(spark, chains_path, CHAIN_SCHEMA))
-    processed = chains.select(*CHAIN_KEY).distinct()
-    run.incomplete.write.mode("overwrite").parquet(_join(target, "reports", "incomplete_pairs"))
-    rejected = run.pair_status(processed).where(F.col("pair_status").isin(*REJECTED_STATUSES))
-    rejected.write.mode("overwrite").parquet(_join(target, "reports", "rejected_pairs"))
-    disjoint_pairs(run.accepted, processed).write.mode("overwrite").parquet(_join(target, "reports", "disjoint_pairs"))
+    _report_pairs(run, chains.select(*CHAIN_KEY).distinct(), target)
     return chains
 
 
+def _report_pairs(run: LandingRun, processed: DataFrame, target: str) -> None:
+    """Write the incomplete, rejected and disjoint pairs of a run whose chains
+    in ``processed`` have rows."""
+    rejected = run.pair_status(processed).where(F.col("pair_status").isin(*REJECTED_STATUSES))
+    reports = {"incomplete_pairs": run.incomplete, "rejected_pairs": rejected, "disjoint_pairs": disjoint_pairs(run.accepted, processed)}
+    for name, rows in reports.items():
+        rows.write.mode("overwrite").parquet(_join(target, "reports", name))
+
+
+def open_landing_folder(spark: SparkSession, folder: str) -> LandingRun:
+    """A run over the CSV files directly in ``folder``: any path that the session
+    can read, relative ones included. Fails if none is a vendor export."""
+    run = LandingRun(list_landing_files(spark, folder), read_landing_lines(spark, folder), folder)
+    if run.keys.isEmpty():
+        raise FileNotFoundError(f"no vendor exports in {folder!r}")
+    return run
+
+
 def unify_folder(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """``unify_landing`` over the CSV files directly in ``folder``. A rerun
-    replaces each symbol and date that the files name, and keeps all others."""
-    files, lines = list_landing_files(spark, folder), read_landing_lines(spark, folder)
-    return unify_landing(LandingRun(files, lines, re.sub(r"^file:/*", "/", folder)), target)
+    """``unify_landing`` over a folder of vendor exports. A rerun replaces each
+    symbol and date that the files name, and keeps all others."""
+    return unify_landing(open_landing_folder(spark, folder), target)
+
+
+def price_folder(spark: SparkSession, folder: str, prices_file: str, target: str) -> DataFrame:
+    """Exposures and ranks of a folder of vendor exports, priced with the spots
+    in a CSV file and written one output per chain.
+
+    A chain without an accepted spot gives no rows and is listed in
+    ``reports/unpriced_chains``. A rerun replaces the chains that it prices and
+    keeps all others. Returns all rows at the target."""
+    run = open_landing_folder(spark, folder)
+    run.freeze()
+    exposures = exposure_table(run.projected, CHAIN_KEY, read_spot_prices(spark, prices_file)).checkpoint()
+    written = write_priced_exposures(exposures.where("spot is not null"), _join(target, "exposures"))
+    _report_pairs(run, exposures.select(*CHAIN_KEY).distinct(), target)
+    unpriced = exposures.where("spot is null").groupBy(*CHAIN_KEY).agg(F.count("*").alias("n_rows"))
+    unpriced.write.mode("overwrite").parquet(_join(target, "reports", "unpriced_chains"))
+    return written
+
+
+def score_folder(spark: SparkSession, folder: str, labels: DataFrame, target: str) -> DataFrame:
+    """Scores of the sheets in a folder of CSV files, written as CSV, one folder
+    per sheet ordered by strike, and as JSON Lines.
+
+    A sheet that lacks a required column or holds negative open interest or gamma
+    has no scores; ``reports/rejected_sheets`` says why. Returns the scores."""
+    sheets = read_score_sheets(spark, folder).checkpoint()
+    rows = sheets.where(F.size("missing") == 0).select("sheet_id", F.inline("rows"))
+    scores = compute_scores(rows, labels, identity=["sheet_id"])
+    write_json_lines(scores, _join(target, "json"))
+    scores = read_json_lines(spark, _join(target, "json"), scores.schema)
+    ordered = scores.repartition("sheet_id").sortWithinPartitions("sheet_id", "strike")
+    ordered.write.mode("overwrite").partitionBy("sheet_id").option("header", "true").csv(_join(target, "csv"))
+    negative = sheet_rejections(coerce_required(rows))
+    lacking = sheets.where(F.size("missing") > 0).select("sheet_id", F.array_join("missing", ",").alias("missing_columns"))
+    rejected = lacking.unionByName(negative, allowMissingColumns=True)
+    rejected.write.mode("overwrite").parquet(_join(target, "reports", "rejected_sheets"))
+    return scores
 
 
 def report_stored_folder(spark: SparkSession, folder: str, target: str) -> DataFrame:
