@@ -1,7 +1,7 @@
 """Benchmark passages inside documents, by a prefix-filtered set join.
 
 An item is cut into windows of 13 words, and each window is the set of its
-three-word shingles. A document holds a window only if it holds all of them,
+three-word shingles; items of one or two words are one shingle. A document holds a window only if it holds all of them,
 so it is enough to look for the rarest one, the window's prefix. A shared
 prefix tells where the item would lie in the document. There the item's
 shingles are compared one by one, and runs that fill a window are hits.
@@ -45,22 +45,25 @@ def _passages_by_row(
     key = row_key(id_column, text_column)
     words = alphanumeric_words(F.col(item_text_column)).alias("words")
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), words).where("size(words) > 0").distinct()
-    size = min(SHINGLE, items.agg(F.min(F.size("words"))).first()[0] or SHINGLE)
-    length = F.least(F.size("words"), F.lit(WINDOW)).alias("length")
+    size, length = F.least(F.size("words"), F.lit(SHINGLE)), F.least(F.size("words"), F.lit(WINDOW))
+    sizes = [r[0] for r in items.select(size).distinct().collect()]
+    shingles = F.coalesce(*[F.when(size == s, word_runs(F.col("words"), s)) for s in sizes], F.array().cast("array<bigint>"))
     items = stored(
-        items.select("item", F.xxhash64("item", "words").alias("item_key"), length, word_runs(F.col("words"), size).alias("shingles")),
+        items.select("item", F.xxhash64("item", "words").alias("item_key"), length.alias("length"), size.alias("size"), shingles.alias("shingles")),
         "items",
     )
-    places = items.select("item_key", "length", F.size("shingles").alias("n"), F.posexplode("shingles").alias("place", "shingle"))
+    places = items.select("item_key", "length", "size", F.size("shingles").alias("n"), F.posexplode("shingles").alias("place", "shingle"))
     known = stored(places.select("shingle").distinct(), "item-shingles")
 
     texts = docs.select(key, alphanumeric_words(F.col(text_column)).alias("words"))
-    tokens = texts.select("row_key", F.size("words").alias("n_words"), F.posexplode(word_runs(F.col("words"), size)).alias("at", "shingle"))
+    # One pass over the texts for each size that an item has; nearly always that is one.
+    runs = F.explode(F.array(*[word_runs(F.col("words"), s) for s in sizes or [SHINGLE]]))
+    tokens = texts.select("row_key", F.size("words").alias("n_words"), runs.alias("runs")).select("row_key", "n_words", F.posexplode("runs").alias("at", "shingle"))
     found = stored(tokens.join(known, "shingle"), "found-shingles")
 
     # The rarest shingle of each window, and how far windows reach around it.
     counts = found.groupBy("shingle").count()
-    inside = F.col("length") - size + 1
+    inside = F.col("length") - F.col("size") + 1
     starts = F.sequence(F.greatest(F.lit(0), F.col("place") - inside + 1), F.least(F.col("place"), F.col("n") - inside))
     windows = (
         places.join(counts, "shingle", "left")
@@ -126,5 +129,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
 
     Each row is judged by its own text, also where ids are missing or shared."""
     found = _passages_by_row(docs, benchmark, id_column, text_column).where(is_contaminated())
-    found = found.select(F.col("row_key").alias("contaminated_key")).distinct()
-    return docs.join(found, row_key(id_column, text_column) == F.col("contaminated_key"), "left_anti")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), row_key(id_column, text_column))
+    return rows.join(found.select("row_key").distinct(), "row_key", "left_anti").select("row.*")

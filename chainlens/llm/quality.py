@@ -68,6 +68,8 @@ def _duplicate_lines(text: Column) -> Column:
 MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_words": lambda text, words: F.size(words),
     "word_chars": lambda text, words: F.length(F.array_join(words, "")),
+    "n_chars": lambda text, words: F.length(text),
+    "n_bytes": lambda text, words: F.octet_length(text),
     "n_symbols": lambda text, words: F.length(text) - F.length(F.regexp_replace(text, "[#*$%&|<>]+", "")),
     "n_lines": lambda text, words: F.size(F.split(text, "\n")),
     "n_dup_lines": lambda text, words: _duplicate_lines(text),
@@ -75,6 +77,12 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
 }
 
 
+def _has_spaces(m: Callable[[str], Column]) -> Column:
+    """Whether a text is written with spaces between words. Chinese, Japanese,
+    Thai and their like are not; their letters take three bytes each."""
+    return 2 * m("n_bytes") < 5 * m("n_chars")
+
+
 class Rule(NamedTuple):
     """A document is rejected where ``rejects`` holds; it gets the measure of a name."""
 
@@ -86,7 +94,7 @@ RULES = (
     Rule("few_words", lambda m: m("n_words") < 10),
     Rule("repeated_words", lambda m: 100 * m("n_repeat_words") > 20 * m("n_words")),
     Rule("symbols", lambda m: m("n_symbols") > m("n_words")),
-    Rule("word_length", lambda m: (m("word_chars") < 2 * m("n_words")) | (m("word_chars") > 20 * m("n_words"))),
+    Rule("word_length", lambda m: (m("word_chars") < 2 * m("n_words")) | (m("word_chars") > 20 * m("n_words")) & _has_spaces(m)),
     Rule("duplicate_lines", lambda m: 2 * m("n_dup_lines") > m("n_lines")),
 )
 
@@ -131,15 +139,18 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: str
 
 def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: str = "text", report: Sequence[str] = ()) -> DataFrame:
     """``docs`` with ``rejected_by``, the first rule of the cascade that rejects
-    the document, or null where none does.
+    the document, or null where none does. Columns of ``docs`` with the names of
+    the result's own columns are replaced.
 
     ``report`` names measures to add as columns of the struct ``measures``;
     these are computed for every document, all others only as far as the
     cascade gets. A null text has no words; an empty table gives no rows.
     """
     verdict = _verdict(F.col(text_column), order_rules(docs, rules, text_column), report)
-    judged = docs.select(F.struct(*docs.columns).alias("row"), verdict.alias("verdict"))
-    return judged.select("row.*", *[F.col("verdict")[name].alias(name) for name in ["measures"] * bool(report) + ["rejected_by"]])
+    added = ["measures"] * bool(report) + ["rejected_by"]
+    kept = F.struct(*[c for c in docs.columns if c.lower() not in added])
+    judged = docs.select(kept.alias("row"), verdict.alias("verdict"))
+    return judged.select("row.*", *[F.col("verdict")[name].alias(name) for name in added])
 
 
 def keep_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: str = "text") -> DataFrame:
