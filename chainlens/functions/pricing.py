@@ -23,7 +23,7 @@ TAIL_DENOMINATOR = [
     0.0883883476483184, 1.75566716318264, 16.064177579207, 86.7807322029461,
     296.564248779674, 637.333633378831, 793.826512519948, 440.413735824752,
 ]
-# Beyond this many deviations the tail counts as empty (less than 1e-12).
+# From this many deviations on the tail keeps its value, about 1e-12.
 TAIL_END = 7.0
 SQRT_TWO_PI = 2.5066282746310002
 
@@ -112,3 +112,11 @@ def implied_volatility(side: str, price: Column, spot: Column, strike: Column, t
     rest = price - exercise
     solvable = (spot > 0) & (strike > 0) & (time > 0) & (rest > 0) & (rest < F.least(spot, strike))
     return F.when(solvable, _solve(F.abs(F.log(spot / strike)), rest / unit) / F.sqrt(time))
+
+
+def vanna(volatility: Column, spot: Column, strike: Column, time: Column) -> Column:
+    """How delta changes with volatility, alike for calls and puts. Null if an
+    input is null or if volatility, strike or time is not above 0."""
+    deviation = volatility * F.sqrt(time)
+    ahead = (F.log(spot / strike) + deviation * deviation / 2) / deviation
+    return F.when((volatility > 0) & (strike > 0) & (time > 0), -normal_density(ahead) * (ahead - deviation) / volatility)

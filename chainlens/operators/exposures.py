@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.numeric import nan_to_null
-from chainlens.schema import CONTRACT_MULTIPLIER, EXPOSURE_MEASURES, RANKED_MEASURES, ZERO_FILLED
+from chainlens.functions.pricing import vanna, years
+from chainlens.schema import CHAIN_KEY, CONTRACT_MULTIPLIER, EXPOSURE_MEASURES, RANKED_MEASURES, ZERO_FILLED
 
 SPOT_EPSILON = 1e-9
 
@@ -75,3 +76,17 @@ def add_exposure_ranks(df: DataFrame, scope: list[str]) -> DataFrame:
     """Append the six ranks. All windows share one partitioning, so the plan
     has one exchange on ``scope`` and one sort per rank."""
     return df.select("*", *[rank_by_magnitude(m, scope).alias(r) for m, r in RANKED_MEASURES.items()])
+
+
+def vanna_from_volatility(priced: DataFrame) -> DataFrame:
+    """Chain rows with the vanna that their implied volatility gives in place of
+    the stored one, its exposure per side and net, and the net exposure's rank
+    within its chain."""
+    time = years(F.col("snapshot_date"), F.col("expiry"))
+    filled_in = priced.select(
+        *CHAIN_KEY, "strike", "spot", "call_oi", "put_oi",
+        *[vanna(F.col(f"{s}_iv"), F.col("spot"), F.col("strike"), time).alias(f"{s}_vanna") for s in ("call", "put")],
+    )
+    exposed = filled_in.select("*", *[(filled(s, "vanna") * filled(s, "oi") * CONTRACT_MULTIPLIER).alias(f"{s}_vex") for s in ("call", "put")])
+    net = exposed.withColumn("net_vex", F.col("call_vex") - F.col("put_vex"))
+    return net.withColumn("net_vex_rank", rank_by_magnitude("net_vex", CHAIN_KEY)).drop("call_oi", "put_oi")

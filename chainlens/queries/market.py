@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainlens.jobs import summarize_volatility
 from chainlens.operators import levels as lv
+from chainlens.operators import outcomes as oc
 from chainlens.operators import quotes as qu
 from chainlens.operators import volatility as vo
-from chainlens.operators.spot import latest_spots
+from chainlens.operators.exposures import vanna_from_volatility
+from chainlens.operators.spot import latest_spots, with_spot
 from chainlens.plans.landing import LandingRun
 from chainlens.queries.landing import landing_run
-from chainlens.queries.stored import priced_chains
+from chainlens.queries.stored import landed_scores, priced_chains
 from chainlens.session import scratch_path
 from chainlens.sources import tables
 from chainlens.streaming.spots import SpotAudit, price_stream
@@ -79,3 +81,18 @@ def iv_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def exposure_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Net exposures of each date by expiry, month and symbol and over the market."""
     return lv.exposure_rollup(priced_chains(spark, root, freeze=True))
+
+
+def landed_vanna(spark: SparkSession, root: str) -> DataFrame:
+    """Vanna of landed chains from their implied volatility, and its exposure."""
+    return vanna_from_volatility(with_spot(_chains(spark, root), tables.spot_prices(spark, root)))
+
+
+def premium_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Landed strikes whose flags approve selling an option, with its yearly yield."""
+    return oc.premium_candidates(landed_scores(spark, root), _quotes(spark, root))
+
+
+def flag_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How often flagged strikes ended in the money at expiry."""
+    return oc.flag_outcomes(landed_scores(spark, root), tables.spot_prices(spark, root))
