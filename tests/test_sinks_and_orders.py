@@ -143,7 +143,7 @@ def test_score_writer_keeps_empty_labels_and_nulls(spark, data_dir, tmp_path):
 def test_exposure_jobs_read_back_what_they_computed(spark, data_dir):
     root = f"{data_dir}/odd"
     assert not diff(spark_rows(stored.exposure_report(spark, root)), spark_rows(stored._exposure_report(spark, root)))
-    assert not diff(spark_rows(stored.priced_exposures(spark, root)), spark_rows(stored._priced(spark, root)))
+    assert not diff(spark_rows(stored.priced_exposures(spark, root)), spark_rows(stored.priced_chains(spark, root)))
 
 
 def test_reround_refuses_an_overlapping_target(spark, data_dir, tmp_path):
