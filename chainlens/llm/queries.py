@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import archives, decontamination, languages, licenses, likelihood, mixing, near_duplicates, packing, phrases, quality, sharding, spelling
+from chainlens.llm import archives, decontamination, languages, licenses, likelihood, mixing, near_duplicates, packing, phrases, quality, sharding
 from chainlens.llm import personal_data as personal_data_spans
 from chainlens.llm.columns import space_words
 from chainlens.llm.indexing import dense_index
@@ -128,22 +128,6 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """The spelling variants among the long words of all documents.
-
-    In one of 31 words, which document and word decide, a letter is left out, so
-    that there are misspelled words to find."""
-    found = _table(spark, folder, "documents").select(
-        F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"), F.explode(spelling.letter_runs(F.col("text"))).alias("word")
-    )
-    drawn = F.crc32(F.concat("id", F.lit(":"), "word").cast("binary"))
-    place = (F.col("drawn") % F.length("word")).cast("int")
-    shortened = F.concat(F.substring("word", F.lit(1), place), F.substring("word", place + 2, F.length("word")))
-    words = found.where(F.length("word") >= spelling.MIN_LETTERS).withColumn("drawn", drawn)
-    words = words.select(F.when(F.col("drawn") % 31 == 0, shortened).otherwise(F.col("word")).alias("word"))
-    return spelling.group_variants(spelling.count_words(words))
-
-
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     size = F.size(space_words(F.col("text")))
