@@ -157,7 +157,9 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     """Archive every row of ``pages`` under ``folder`` and return the index.
 
     Of rows with equal payloads, that with the largest id is written in full
-    and the others as revisits of it. A null payload is empty. ``folder`` must
+    and the others as revisits of it, rows without an id too if another row has
+    one. Repeated rows with the largest id are all written in full. A null
+    payload is empty. ``folder`` must
     be one that every executor reaches; only bundles that the index names belong
     to the archive, since a repeated task leaves an earlier bundle behind.
     """
@@ -166,8 +168,9 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     rows = pages.select(F.col(id_column).alias("id"), F.coalesce(url_column, F.lit("")).alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
     groups = rows.groupBy("digest").agg(F.max("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = rows.select("id", "digest").join(groups, "digest").where("id < first").select("id", "digest", "first").distinct()
-    records = rows.join(revisits, ["id", "digest"], "left").select(
+    revisits = rows.select("id", "digest").join(groups, "digest").where("first is not null and (id is null or id < first)")
+    revisits = revisits.select(F.col("id").alias("later"), F.col("digest").alias("same"), "first").distinct()
+    records = rows.join(revisits, F.col("id").eqNullSafe(F.col("later")) & (F.col("digest") == F.col("same")), "left").select(
         F.coalesce(F.col("id").cast("string"), F.lit("")), "url", "payload", F.col("first").cast("string")
     )
 
@@ -194,11 +197,13 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
 
 def read_archives(index: DataFrame, folder: str) -> DataFrame:
     """All records of the bundles that ``index`` names, one row each:
-    (record_id, record_type, refers_to, payload_bytes, payload_digest, payload).
+    (record_id, record_type, refers_to, payload_bytes, payload_digest, payload, intact).
 
-    Frames are dealt over tasks. The payload of a revisit is null.
+    Frames are dealt over tasks. Size and digest of a response are taken from
+    its payload, and ``intact`` tells whether they are those that its header
+    names. A revisit has its header's, and null for ``payload`` and ``intact``.
     """
-    schema = "record_id string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary"
+    schema = "record_id string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary, intact boolean"
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = open_folder(folder)
@@ -219,9 +224,13 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                     head = data.index(b"\r\n\r\n", place) + 4
                     end = head + int(re.search(rb"\r\nContent-Length: (\d+)", data[place:head])[1]) + 4
                     r = parse_record(data[place:end])
-                    found.append((r.record_id, r.kind, r.refers_to, r.payload_bytes, r.digest, None if r.refers_to is not None else r.payload))
+                    size, digest, payload, intact = r.payload_bytes, r.digest, None, None
+                    if r.refers_to is None:
+                        size, digest, payload = len(r.payload), payload_digest(r.payload), r.payload
+                        intact = (size, digest) == (r.payload_bytes, r.digest)
+                    found.append((r.record_id, r.kind, r.refers_to, size, digest, payload, intact))
                     place = end
-                kinds = [pa.string()] * 3 + [pa.int64(), pa.string(), pa.binary()]
+                kinds = [pa.string()] * 3 + [pa.int64(), pa.string(), pa.binary(), pa.bool_()]
                 names = [field.split()[0] for field in schema.split(", ")]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found, strict=True), kinds, strict=True)], names)
 

@@ -64,6 +64,20 @@ def _duplicate_lines(text: Column) -> Column:
     return bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
+def _top_word(words: Column) -> Column:
+    """Occurrences of the most frequent word with a letter, from the runs of the
+    sorted words. Signs such as the borders of a table are no words here."""
+
+    def step(state: Column, word: Column) -> Column:
+        run = F.when(word == state["word"], state["run"] + 1).otherwise(1)
+        return F.struct(word.alias("word"), run.alias("run"), F.greatest(state["top"], run).alias("top"))
+
+    # Numbers sort and compare faster than texts.
+    hashes = F.array_sort(F.transform(F.filter(words, lambda word: word.rlike(r"\p{L}")), lambda word: F.xxhash64(word)))
+    zero = F.struct(F.lit(0).cast("long").alias("word"), F.lit(0).alias("run"), F.lit(0).alias("top"))
+    return F.aggregate(hashes, zero, step, lambda state: state["top"])
+
+
 # Measures of a text (not null) and its words.
 MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_words": lambda text, words: F.size(words),
@@ -74,6 +88,9 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_lines": lambda text, words: F.size(F.split(text, "\n")),
     "n_dup_lines": lambda text, words: _duplicate_lines(text),
     "n_repeat_words": lambda text, words: _repeated_words(words),
+    "n_numbers": lambda text, words: F.size(F.filter(words, lambda word: word.rlike(r"\p{N}") & ~word.rlike(r"\p{L}"))),
+    "n_cut_lines": lambda text, words: F.size(F.regexp_extract_all(text, F.lit(r"((?:\.\.\.|…)[\x20\t\r]*(?:\n|$))"), 1)),
+    "n_top_word": lambda text, words: _top_word(words),
 }
 
 
@@ -96,6 +113,9 @@ RULES = (
     Rule("symbols", lambda m: m("n_symbols") > m("n_words")),
     Rule("word_length", lambda m: (m("word_chars") < 2 * m("n_words")) | (m("word_chars") > 20 * m("n_words")) & _has_spaces(m)),
     Rule("duplicate_lines", lambda m: 2 * m("n_dup_lines") > m("n_lines")),
+    Rule("numbers", lambda m: 2 * m("n_numbers") > m("n_words")),
+    Rule("cut_lines", lambda m: (m("n_lines") >= 3) & (10 * m("n_cut_lines") > 3 * m("n_lines"))),
+    Rule("one_word", lambda m: 10 * m("n_top_word") > 3 * m("n_words")),
 )
 
 

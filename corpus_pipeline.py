@@ -1,8 +1,11 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Every stage gets the documents that the one before it kept, and its result is
-written as Parquet before the next one starts, so a lost executor or a stopped
-job never repeats finished stages' work.
+written as Parquet before the next one starts, so a lost executor costs no
+finished stage's work. A job that was stopped starts again from the first stage.
+
+Null texts count as empty, and quality rules reject them. Repeated rows are near
+duplicates of each other. An empty table passes through every stage.
 """
 
 from __future__ import annotations

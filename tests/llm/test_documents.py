@@ -13,7 +13,7 @@ from chainlens.llm.decontamination import drop_contaminated, find_passages
 from chainlens.llm.languages import fit_languages, identify_languages
 from chainlens.llm.licenses import TEMPLATES, scan_licenses
 from chainlens.llm.likelihood import PieceLattice, score_texts
-from chainlens.llm.quality import judge_quality, keep_quality, order_rules
+from chainlens.llm.quality import RULES, judge_quality, keep_quality, order_rules
 from tests.llm.conftest import ODD_TEXTS, sentence
 
 
@@ -69,7 +69,24 @@ def test_quality_measures_and_cascade(make_docs):
             assert rows[i].rejected_by
     kept = keep_quality(make_docs(texts))
     assert {r.doc_id for r in kept.collect()} == {i for i, r in rows.items() if r.rejected_by is None} >= {6, 7, 9}
-    assert len(order_rules(make_docs([]))) == 5 and judge_quality(make_docs([])).collect() == []
+    assert len(order_rules(make_docs([]))) == len(RULES) and judge_quality(make_docs([])).collect() == []
+
+
+def test_rules_beyond_the_reported_counts(make_docs):
+    clean = sentence(60, 40)
+    mostly_one = " ".join(word if k % 5 else f"top {word} top" for k, word in enumerate(sentence(61, 30).split()))
+    texts = [
+        clean,
+        " ".join(f"{k}.{k + 7}" for k in range(30)) + " and so on",
+        "\n".join(f"{sentence(70 + k, 8)} ..." for k in range(4)) + "\n" + clean,
+        f"{clean} ...",
+        mostly_one,
+        "\n".join([sentence(80, 9) + "…", sentence(81, 9), sentence(82, 9), sentence(83, 9)]),
+        " ".join(f"{word} top" for word in sentence(62, 20).split()),
+        " | ".join(sentence(63, 20).split()),
+    ]
+    rows = {r.doc_id: r.rejected_by for r in judge_quality(make_docs(texts)).collect()}
+    assert rows == {0: None, 1: "numbers", 2: "cut_lines", 3: None, 4: None, 5: None, 6: "one_word", 7: None}
 
 
 def test_languages_on_held_out_texts(spark):
