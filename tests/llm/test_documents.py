@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chainlens.llm.decontamination import drop_contaminated, find_passages
 from chainlens.llm.languages import fit_languages, identify_languages
 from chainlens.llm.licenses import TEMPLATES, scan_licenses
-from chainlens.llm.likelihood import PieceLattice, score_texts
+from chainlens.llm.likelihood import PieceLattice, fit_lattice, score_texts
 from chainlens.llm.quality import RULES, judge_quality, keep_quality, order_rules
 from tests.llm.conftest import ODD_TEXTS, sentence
 
@@ -129,12 +129,31 @@ def test_wrapped_license_notices(make_docs):
 def test_lattice_sums_over_all_segmentations():
     lattice = PieceLattice({b" a": 5, b"ab": 3, b"b": 2, b" ab": 1})
 
-    def total(text):
-        return 1.0 if not text else sum(math.exp(s) * total(text[len(p) :]) for p, s in lattice.scores.items() if text.startswith(p))
-
-    for word in (b"a", b"ab", b"abab", b"c"):
-        assert math.isclose(lattice(word), math.log10(total(b" " + word)))
-    assert -math.inf < lattice(b"ab" * 5000) < -1000
+    def cuts(text):
+        if not text:
+            return [[]]
+        return [[p, *rest] for p in lattice.scores if text.startswith(p) for rest in cuts(text[len(p) :])]
+
+    words = [b"a", b"ab", b"abab", b"c", b"ba"]
+    expected = Counter()
+    for word, score in zip(words, lattice(words), strict=True):
+        weights = [(cut, math.exp(sum(lattice.scores[p] for p in cut))) for cut in cuts(b" " + word)]
+        total = sum(weight for _, weight in weights)
+        assert math.isclose(score, math.log10(total))
+        for cut, weight in weights:
+            for piece in cut:
+                expected[piece] += weight / total
+    found = lattice.expected_counts(words)
+    assert found.keys() == expected.keys() and all(math.isclose(found[p], n) for p, n in expected.items())
+    assert -math.inf < lattice([b"ab" * 5000])[0] < -1000
+    assert len(lattice([])) == 0 and lattice.expected_counts([]) == {}
+
+
+def test_each_fitting_round_makes_the_words_more_probable(spark):
+    words = sorted({word.encode() for word in sentence(90, 300).split()})
+    vocabulary = spark.createDataFrame([(word, 1) for word in words], "word binary, n long")
+    totals = [fit_lattice(vocabulary, rounds=rounds)(words).sum() for rounds in (0, 1, 3)]
+    assert totals[0] < totals[1] < totals[2]
 
 
 def test_word_scores_equal_counts(make_docs):
