@@ -68,7 +68,8 @@ def spot_stream(spark: SparkSession, root: str) -> DataFrame:
     shared checkpoint folder."""
     base = scratch_path(spark, "spot-audit")
     audit = SpotAudit(base)
-    audit.start(price_stream(spark, tables.table_path(root, tables.SPOT_PRICES)), f"{base}/checkpoint").awaitTermination()
+    prices = price_stream(spark, tables.table_path(root, tables.SPOT_PRICES), batch_bytes=64 << 20)
+    audit.start(prices, f"{base}/checkpoint").awaitTermination()
     return audit.verdicts(spark)
 
 

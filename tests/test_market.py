@@ -281,6 +281,17 @@ def test_streamed_verdicts_equal_the_audit(spark, data_dir, folder, tmp_path):
     assert not diff(spark_rows(audit.verdicts(spark)), expected)
 
 
+def test_a_backlog_of_small_price_files_is_one_batch(spark, tmp_path):
+    prices = spark.range(40, numPartitions=4).selectExpr(
+        "id as price_id", "'AB' as symbol", "date'2025-07-01' as snapshot_date", "cast(null as date) as expiry", "1.0D + id % 2 as spot"
+    )
+    prices.write.parquet(f"{tmp_path}/prices")
+    audit = SpotAudit(f"{tmp_path}/audit")
+    audit.start(price_stream(spark, f"{tmp_path}/prices", batch_bytes=1 << 20), f"{tmp_path}/checkpoint").awaitTermination()
+    assert len(list((tmp_path / "audit/prices").glob("*/batch_id=*"))) == 1
+    assert {(r.status, r["count"]) for r in audit.verdicts(spark).groupBy("status").count().collect()} == {("conflict", 40)}
+
+
 @FOLDERS
 def test_quantiles_stay_within_a_percent(spark, data_dir, folder):
     root, values = f"{data_dir}/{folder}", defaultdict(list)
