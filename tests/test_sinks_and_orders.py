@@ -112,6 +112,17 @@ def test_write_partitioned_new_target_without_keeping(spark, tmp_path):
     assert not diff(spark_rows(read_partitioned(spark, target, df.schema)), spark_rows(df))
 
 
+def test_write_partitioned_gives_each_folder_one_file(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "1k")  # as if the table were far larger than a task
+    try:
+        rows = spark.range(20000, numPartitions=8).selectExpr("id", "id % 40 as part")
+        write_partitioned(rows, str(tmp_path / "out"), ["part"])
+    finally:
+        spark.conf.unset(size)
+    assert len(list((tmp_path / "out").glob("part=*/*.parquet"))) == 40
+
+
 def test_unify_job_writes_chains_and_reports(spark, data_dir, tmp_path):
     root = f"{data_dir}/odd"
     target = str(tmp_path / "unified")
