@@ -30,15 +30,18 @@ def read_stored_chains(spark: SparkSession, folder: str, master_file: str = MAST
         .select(F.split("value", r"\r?\n").alias("lines"))
     )
     names = F.transform(csv_cells(F.get("lines", F.lit(0))), lambda cell: strip_space(cell_text(cell)))
+    places = F.array(*[F.array_position("names", name) for name in CHAIN_COLUMNS])
+    # The header is read before the lines are split up, so that no line carries its whole file along.
+    headed = files.select("lines", names.alias("names")).select("lines", places.alias("places"))
     rows = (
-        files.select(names.alias("names"), F.explode(F.slice("lines", F.lit(2), F.size("lines"))).alias("line"))
+        headed.select("places", F.explode(F.slice("lines", F.lit(2), F.size("lines"))).alias("line"))
         .where("line <> ''")
-        .select("names", csv_cells("line").alias("cells"))
+        .select("places", csv_cells("line").alias("cells"))
     )
 
     def value(name: str) -> Column:
         # Place 0 means that the name is missing; the cell before the first one is null.
-        cell = F.get("cells", (F.array_position("names", name) - 1).cast("int"))
+        cell = F.get("cells", (F.col("places")[CHAIN_COLUMNS.index(name)] - 1).cast("int"))
         if name == "symbol":
             text = cell_text(cell)
             return F.when(text != "", text)
