@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -177,3 +178,22 @@ def test_union_chains_keeps_every_row(spark, data_dir, folder):
     counts = {r["origin"]: r["count"] for r in union.groupBy("origin").count().collect()}
     assert counts.get("stored", 0) == n_stored
     assert counts.get("landing", 0) == n_landing
+
+
+def test_new_partitions_of_odd_names_are_read_back(spark, tmp_path):
+    names = ["$SPX", "a/b=c%", "é [x]{y}^", "#?:*'\"\\", None]
+    rows = spark.createDataFrame([(n, dt.date(2025, 7, 1 + i % 2), float(i)) for i, n in enumerate(names * 2)], "name string, day date, x double")
+    write_partitioned(rows, f"{tmp_path}/new/out", ["name", "day"])
+    assert not diff(spark_rows(read_partitioned(spark, f"{tmp_path}/new/out", rows.schema)), spark_rows(rows))
+    assert os.listdir(tmp_path / "new") == ["out"]
+
+
+def test_a_new_partition_starts_no_process(spark, tmp_path):
+    def started() -> int:
+        with open("/proc/stat") as stat:
+            return next(int(line.split()[1]) for line in stat if line.startswith("processes"))
+
+    rows = spark.range(500).selectExpr("id as part", "id as x")
+    before = started()
+    write_partitioned(rows, f"{tmp_path}/out", ["part"])
+    assert started() - before < 1000
