@@ -14,7 +14,7 @@ from chainlens.operators.exposures import vanna_from_volatility
 from chainlens.operators.spot import latest_spots, with_spot
 from chainlens.plans.landing import LandingRun
 from chainlens.queries.landing import landing_run
-from chainlens.queries.stored import landed_scores, priced_chains
+from chainlens.queries.stored import landed_scores, priced_chains, score_run
 from chainlens.session import scratch_path
 from chainlens.sources import tables
 from chainlens.streaming.spots import SpotAudit, price_stream
@@ -91,7 +91,9 @@ def landed_vanna(spark: SparkSession, root: str) -> DataFrame:
 
 def premium_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Landed strikes whose flags approve selling an option, with its yearly yield."""
-    return oc.premium_candidates(landed_scores(spark, root), _quotes(spark, root))
+    run = landing_run(spark, root)
+    scores = score_run(run, root)
+    return oc.premium_candidates(scores, qu.quoted_prices(run.lines, run.accepted))
 
 
 def flag_outcomes(spark: SparkSession, root: str) -> DataFrame:

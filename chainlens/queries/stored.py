@@ -14,6 +14,7 @@ from chainlens.operators import levels as lv
 from chainlens.operators import spot as sp
 from chainlens.operators.spot import with_spot
 from chainlens.plans import stored as st
+from chainlens.plans.landing import LandingRun
 from chainlens.plans.scores import score_chains
 from chainlens.queries.landing import landing_run
 from chainlens.schema import CHAIN_KEY, STORED_CHAIN_COLUMNS
@@ -181,8 +182,14 @@ def exposure_by_expiry(spark: SparkSession, root: str) -> DataFrame:
 def landed_scores(spark: SparkSession, root: str) -> DataFrame:
     """Unify, price and score the landing folder; the scores are written to a
     new folder under the shared checkpoint folder and read back."""
+    return score_run(landing_run(spark, root), root)
+
+
+def score_run(run: LandingRun, root: str) -> DataFrame:
+    """``landed_scores`` of a run, whose stored stages serve further queries."""
+    spark = run.files.sparkSession
     prices, labels = tables.spot_prices(spark, root), tables.band_labels(spark, root)
-    return score_landing(landing_run(spark, root), prices, labels, scratch_path(spark, "landed-scores"))
+    return score_landing(run, prices, labels, scratch_path(spark, "landed-scores"))
 
 
 def chain_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from chainlens.operators import files
 from chainlens.operators.exposures import vanna_from_volatility
 from chainlens.operators.outcomes import flag_outcomes, premium_candidates
 from chainlens.queries import market
@@ -71,3 +72,10 @@ def test_outcomes_of_landed_scores_add_up(spark, data_dir):
     assert rows and all(sums[s, "put", what] == sums[s, "call", what] for s, _, what in sums)
     assert all(r.bid > 0 and r.side in ("put", "call") for r in market.premium_candidates(spark, f"{data_dir}/odd").collect())
     assert market.landed_vanna(spark, f"{data_dir}/odd").where("call_vanna is not null").count() > 100
+
+
+def test_premiums_check_the_landed_files_once(spark, data_dir, monkeypatch):
+    profile, calls = files.file_profile, []
+    monkeypatch.setattr(files, "file_profile", lambda lines: calls.append(1) or profile(lines))
+    market.premium_candidates(spark, f"{data_dir}/sf0.001")
+    assert len(calls) == 1
