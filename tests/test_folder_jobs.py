@@ -27,6 +27,16 @@ def test_names_are_taken_literally(spark, tmp_path):
     assert {r.file_name: r.text for r in lines} == {n: n for n in NAMES}
 
 
+def test_local_files_are_read_in_tasks_without_a_second_listing(spark, tmp_path):
+    for name in ("a.csv", "_b.csv"):
+        (tmp_path / name).write_text("head\r\n\nlast\n")
+    (tmp_path / "empty.csv").write_text("")
+    (tmp_path / "notes.txt").write_text("no")
+    lines = read_landing_lines(spark, str(tmp_path))
+    assert not lines.inputFiles()
+    assert sorted((r.line_no, r.text) for r in lines.collect()) == [(1, "head")] * 2 + [(2, "")] * 2 + [(3, "last")] * 2
+
+
 def put_pair(landing, ticker, strikes=(5000, 5010)):
     landing.put(ticker, "quotes", [quotes(k) for k in strikes])
     landing.put(ticker, "greeks", [greeks(k) for k in strikes])
