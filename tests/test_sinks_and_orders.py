@@ -197,3 +197,15 @@ def test_a_new_partition_starts_no_process(spark, tmp_path):
     before = started()
     write_partitioned(rows, f"{tmp_path}/out", ["part"])
     assert started() - before < 1000
+
+
+def test_partitions_are_read_without_listing_them_on_the_driver(spark, tmp_path):
+    rows = spark.range(300).selectExpr("cast(id % 150 as int) as part", "if(id % 3 = 0, null, id) as x", "timestamp_seconds(id) as time")
+    # The second dataset is written by Spark itself, below a folder that looks like one of its partitions.
+    own, other = f"{tmp_path}/own", f"{tmp_path}/part=7/other"
+    write_partitioned(rows, own, ["part"])
+    rows.write.partitionBy("part").parquet(other)
+    for target in (own, other):
+        found = read_partitioned(spark, target, rows.schema)
+        assert not found.inputFiles()
+        assert found.schema == rows.schema and not diff(spark_rows(found), spark_rows(rows))
